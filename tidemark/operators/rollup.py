@@ -90,16 +90,15 @@ def above_fleet(
     derived from the per-group sums and counts, so the input is scanned once;
     with ``fleet_keys`` there is one fleet per value of those keys (for
     example one per measure). The fleet table has one row per fleet key, so
-    it is tiny; it is joined on the fleet keys, or cross-joined as a single
-    broadcast row when there are none.
+    it is tiny; it is joined on the fleet keys, and with no fleet keys the
+    single fleet mean is a scalar subquery evaluated once.
     """
     groups = group_means(df, [*fleet_keys, *keys], value)
-    fleet = groups.groupBy(*fleet_keys).agg((F.sum("_sum") / F.sum("_n")).alias(fleet_name))
+    fleet_mean = F.sum("_sum") / F.sum("_n")
     if fleet_keys:
-        joined = groups.join(fleet, list(fleet_keys), "inner")
+        joined = groups.join(groups.groupBy(*fleet_keys).agg(fleet_mean.alias(fleet_name)), list(fleet_keys), "inner")
     else:
-        # Exactly one row: a proven size bound for broadcasting.
-        joined = groups.crossJoin(F.broadcast(fleet))
+        joined = groups.withColumn(fleet_name, groups.agg(fleet_mean).scalar())
     avg = F.col("_sum") / F.col("_n")
     return joined.filter(avg > F.lit(ratio) * F.col(fleet_name)).select(
         *fleet_keys, *keys, avg.alias(avg_name), F.col(fleet_name)

@@ -43,8 +43,10 @@ def with_date(df: DataFrame) -> DataFrame:
 def write_by_date(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows partitioned by UTC date; with ``mode='overwrite'`` only the dates present are replaced."""
     out = with_date(df) if "date" not in df.columns else df
+    # Rebalance rather than repartition by date: adaptive execution splits a hot date across several
+    # tasks of the advisory size, so one busy day never funnels into a single writer.
     (
-        out.repartition("date")
+        out.hint("rebalance", "date")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
@@ -125,7 +127,7 @@ def ingest_narrow_resumable(
         part = lines.filter(F.col("file_name").isin(unit))
         parsed = narrow_csv.parse_narrow(part, now)
         accepted = with_date(narrow_csv.accepted_rows(parsed))
-        (accepted.repartition("date", "file_name").write.mode("overwrite")
+        (accepted.hint("rebalance", "date", "file_name").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("date", "file_name").parquet(table_path))
         (narrow_csv.rejected_lines(parsed).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(rejections_path))
@@ -253,7 +255,7 @@ def not_expired(df: DataFrame, now: dt.datetime = DEFAULT_NOW, keep: dt.timedelt
 
 def create_managed_table(spark: SparkSession, df: DataFrame, name: str) -> None:
     """A catalog table partitioned by UTC date, owned by the catalog."""
-    with_date(df).repartition("date").write.mode("errorifexists").partitionBy("date").format(
+    with_date(df).hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").format(
         "parquet"
     ).saveAsTable(name)
 

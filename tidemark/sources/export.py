@@ -90,7 +90,7 @@ def export(
         raise FileExistsError(f"export destination exists: {dest}")
     info = ExportInfo(dest.rstrip("/"), format, compression, tuple(partition_by))
 
-    out = df.repartition(*[F.col(c) for c in partition_by]) if partition_by else df
+    out = df.hint("rebalance", *partition_by) if partition_by else df
     writer = out.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
     writer = writer.option("compression", compression)
     if partition_by:

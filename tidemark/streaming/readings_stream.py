@@ -97,9 +97,9 @@ def start_group_sums(source: DataFrame, table_path: str, checkpoint: str, measur
 
 def above_fleet_from_sums(sums: DataFrame, ratio: float = 1.1) -> DataFrame:
     """Groups whose mean exceeds ``ratio`` times the fleet mean, from maintained sums and counts."""
-    fleet = sums.agg((F.sum("total") / F.sum("n")).alias("fleet_avg_value"))
+    fleet = sums.agg(F.sum("total") / F.sum("n")).scalar()
     avg = F.col("total") / F.col("n")
-    return sums.crossJoin(F.broadcast(fleet)).filter(avg > F.lit(ratio) * F.col("fleet_avg_value")).select(
+    return sums.withColumn("fleet_avg_value", fleet).filter(avg > F.lit(ratio) * F.col("fleet_avg_value")).select(
         "province", "region", "factory", avg.alias("avg_value"), "fleet_avg_value"
     )
 

@@ -38,7 +38,7 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df``."""
     (
-        df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by).parquet(path)
     )
 
