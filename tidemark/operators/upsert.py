@@ -11,8 +11,10 @@ Because every accepted record raises the identity's version (or repeats the
 current row), the current row before a record is simply the first item, in
 arrival order, that reached the highest version seen so far. So:
 
-* the final table is one hash aggregation per identity,
-  ``max_by(row, (version, -arrival, values...))``, with partial aggregation;
+* the final table keeps, per identity, the first row in the order
+  (highest version, earliest arrival, greatest values): ``row_number() = 1``
+  over a window per identity, which Spark plans with a partial group limit
+  before the shuffle, so repeats are dropped map-side;
 * each record's outcome is a running maximum over a window partitioned by
   identity, evaluated only for identities that the records touch.
 """
@@ -35,10 +37,6 @@ CONFLICT = "version_conflict"
 STORED_ORDER = -1
 
 
-def _row(columns: Sequence[str] = READINGS_COLUMNS) -> Column:
-    return F.struct(*[F.col(c) for c in columns])
-
-
 def _orders(order: str | Sequence[str]) -> list[str]:
     return [order] if isinstance(order, str) else list(order)
 
@@ -47,9 +45,13 @@ def _order_cols(n: int) -> list[str]:
     return [f"_order{i}" for i in range(n)]
 
 
-def _rank(n: int) -> Column:
-    """Preference among rows of one identity: highest version, earliest arrival, then greatest values."""
-    return F.struct(F.col("version"), *[-F.col(o) for o in _order_cols(n)], *[F.col(s) for s in SLOTS])
+def _preference(n: int) -> list[Column]:
+    """Order of preference among rows of one identity: highest version, earliest arrival, then greatest values."""
+    return [
+        F.col("version").desc_nulls_last(),
+        *[F.col(o).asc_nulls_last() for o in _order_cols(n)],
+        *[F.col(s).desc_nulls_last() for s in SLOTS],
+    ]
 
 
 def _stored_items(stored: DataFrame, n: int) -> DataFrame:
@@ -67,8 +69,8 @@ def compact(stored: DataFrame) -> DataFrame:
 
 
 def _resolve(items: DataFrame, n: int) -> DataFrame:
-    best = items.groupBy(*[F.col(c) for c in IDENTITY]).agg(F.max_by(_row(), _rank(n)).alias("_best"))
-    return best.select("_best.*")
+    w = Window.partitionBy(*[F.col(c) for c in IDENTITY]).orderBy(*_preference(n))
+    return items.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).select(*READINGS_COLUMNS)
 
 
 def merge(stored: DataFrame, rows: DataFrame, order: str | Sequence[str] = "seq") -> DataFrame:

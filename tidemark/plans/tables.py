@@ -195,32 +195,46 @@ def append_records(spark: SparkSession, table_path: str, requests: DataFrame) ->
     return _count(spark, table_path) - before
 
 
+def touched_dates(rows: DataFrame) -> list:
+    """Distinct UTC dates of ``rows``: one per calendar day the rows span, so always a short list."""
+    return [r[0] for r in with_date(rows).select("date").distinct().collect()]
+
+
 def upsert_table(
     spark: SparkSession,
     table_path: str,
     requests: DataFrame,
     rejections_path: str,
     order: str | Sequence[str] = "seq",
+    *,
+    staging: str | None = None,
+    replay_safe: bool = False,
 ) -> None:
     """Merge write requests into a date-partitioned table by version.
 
     Rejections (validation failures, stale and conflicting versions) are
-    written first. Then only the dates the records touch are read, merged
-    with the records and rewritten through a staging folder; other dates
-    are not touched. Replaying the same requests leaves the table as it is.
+    written first. A record and every stored row of its identity share a UTC
+    date, so only the dates the records touch are read (a filter on the
+    partition column, pruned at planning time), merged with the records and
+    rewritten through a staging folder; other dates are not touched.
+    Replaying the same requests leaves the table as it is. With
+    ``replay_safe`` the rejections and the staging folder are overwritten, so
+    a batch processed again after a failure writes the same output once.
     """
-    stored = spark.read.parquet(table_path)
+    mode = "overwrite" if replay_safe else "errorifexists"
     rows = valid_rows(requests, order).cache()
     try:
-        request_rejections(stored.select(*READINGS_COLUMNS, "date"), requests, order).write.mode(
-            "errorifexists"
-        ).parquet(rejections_path)
-        dates = with_date(rows).select("date").distinct()
-        affected = stored.join(dates, "date", "left_semi").select(*READINGS_COLUMNS)
-        merged = U.merge(affected, rows, order)
-        staging = new_work_dir(spark, "upsert-staging")
-        write_by_date(merged, f"{staging}/table")
-        write_by_date(spark.read.parquet(f"{staging}/table"), table_path, "overwrite")
+        dates = touched_dates(rows)
+        stored = spark.read.parquet(table_path).filter(F.col("date").isin(dates))
+        request_rejections(stored.select(*READINGS_COLUMNS, "date"), requests, order).write.mode(mode).parquet(
+            rejections_path
+        )
+        if not dates:
+            return
+        merged = U.merge(stored.select(*READINGS_COLUMNS), rows, order)
+        staged = f"{staging or new_work_dir(spark, 'upsert-staging')}/table"
+        write_by_date(merged, staged, mode)
+        write_by_date(spark.read.parquet(staged), table_path, "overwrite")
     finally:
         rows.unpersist()
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import DEFAULT_NOW, bin_time, utc_date, utc_hour
 from tidemark.operators import gapfill
-from tidemark.operators import upsert as U
 from tidemark.operators.rollup import PERCENTILE_ACCURACY
 from tidemark.plans import analyses as A
 from tidemark.plans import tables
@@ -209,19 +208,10 @@ def start_upsert(
     def sink(batch: DataFrame, batch_id: int) -> None:
         if ledger.done(batch_id):
             return
-        out = f"{rejections_root}/batch_id={batch_id}"
         batch = batch.persist()
         try:
-            stored = spark.read.parquet(table_path)
-            rejections = tables.request_rejections(stored.select(*READINGS_COLUMNS, "date"), batch)
-            rejections.write.mode("overwrite").parquet(out)
-            rows = tables.valid_rows(batch)
-            dates = tables.with_date(rows).select("date").distinct()
-            affected = stored.join(dates, "date", "left_semi").select(*READINGS_COLUMNS)
-            merged = tables.with_date(U.merge(affected, rows))
-            staging = f"{checkpoint}/staging/batch_id={batch_id}"
-            write_partitions(merged, staging, ["date"])
-            write_partitions(spark.read.parquet(staging), table_path, ["date"])
+            tables.upsert_table(spark, table_path, batch, f"{rejections_root}/batch_id={batch_id}",
+                                staging=f"{checkpoint}/staging/batch_id={batch_id}", replay_safe=True)
             ledger.commit(batch_id)
         finally:
             batch.unpersist()
