@@ -27,7 +27,7 @@ from tidemark.plans import tables
 from tidemark.sources import narrow_csv
 from tidemark.sources.write_requests import WRITE_REQUESTS_SCHEMA
 from tidemark.sources.readings import READINGS_COLUMNS, READINGS_SCHEMA
-from tidemark.streaming.sinks import BatchLedger, replace_keys, write_partitions
+from tidemark.streaming.sinks import BatchLedger, append_new_rows, replace_keys, write_partitions
 
 VALUE = "measure_value_double"
 
@@ -112,10 +112,20 @@ def start_row_counts(source: DataFrame, table_path: str, checkpoint: str):
 
 
 def start_drop_repeats(source: DataFrame, table_path: str, checkpoint: str):
-    """Append each distinct reading once to ``table_path`` (an exactly-once file sink)."""
+    """Append each distinct reading once to ``table_path``, partitioned by UTC date.
+
+    Rows seen before are found in the output table itself (the partitions of
+    the dates a batch touches), not in streaming state, so memory does not
+    grow with the stream and rows arriving days late are still compared with
+    everything stored for their date.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        append_new_rows(tables.with_date(batch), table_path, READINGS_COLUMNS, ["date"])
+
     return (
-        source.dropDuplicates(list(READINGS_COLUMNS)).writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", checkpoint).option("path", table_path).queryName("drop_repeats").start()
+        source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).queryName("drop_repeats")
+        .start()
     )
 
 

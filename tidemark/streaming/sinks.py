@@ -7,6 +7,8 @@ replays the batch from its checkpoint). These sinks make that harmless:
   updated aggregates. Only the partitions those keys fall in are read and
   rewritten, through a staging folder, with dynamic partition overwrite.
   Replaying a batch writes the same final values again.
+* :func:`append_new_rows` appends only rows not already stored, so a
+  replayed batch appends nothing and no streaming state grows with the data.
 * :class:`BatchLedger` records which batch ids have committed, for sinks
   whose effect is not a pure replacement.
 """
@@ -43,6 +45,45 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     )
 
 
+def within_partitions(table: DataFrame, batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of a partitioned table in the partitions that ``batch`` touches.
+
+    A batch touches few partitions (dates, buckets), so their values are
+    collected and filtered on; the filter on partition columns is resolved at
+    planning time and only those folders are listed and read.
+    """
+    values = batch.select(*partition_by).distinct().collect()
+    pruned = table
+    for k in partition_by:
+        pruned = pruned.filter(F.col(k).isin(sorted({v[k] for v in values if v[k] is not None})))
+    if len(partition_by) > 1:
+        pruned = pruned.join(batch.select(*partition_by).distinct(), list(partition_by), "left_semi")
+    return pruned
+
+
+def append_new_rows(batch: DataFrame, table_path: str, columns: Sequence[str], partition_by: Sequence[str]) -> None:
+    """Append the rows of ``batch`` not already in the table, comparing ``columns`` with null equal to null.
+
+    The table is its own memory of what was seen: repeats inside the batch are
+    dropped, then rows already stored in the touched partitions are removed
+    with an anti-join. A batch replayed after a failure finds its rows
+    stored and appends nothing, so the sink is idempotent without any state
+    that grows with the data.
+    """
+    spark = batch.sparkSession
+    distinct = batch.dropDuplicates(list(columns)).persist()
+    try:
+        fresh = distinct
+        if path_exists(spark, table_path):
+            seen = within_partitions(spark.read.parquet(table_path), distinct, partition_by)
+            fresh = distinct.join(seen, _null_safe(distinct, seen, [*columns, *partition_by]), "left_anti").select(
+                *[distinct[c] for c in distinct.columns]
+            )
+        fresh.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(table_path)
+    finally:
+        distinct.unpersist()
+
+
 def replace_keys(batch: DataFrame, table_path: str, keys: Sequence[str], partition_by: Sequence[str]) -> None:
     """Upsert ``batch`` rows into the table by ``keys`` (null equals null); partitions not touched stay."""
     spark = batch.sparkSession
@@ -52,7 +93,7 @@ def replace_keys(batch: DataFrame, table_path: str, keys: Sequence[str], partiti
             write_partitions(batch, table_path, partition_by)
             return
         old = spark.read.parquet(table_path)
-        touched = old.join(batch.select(*partition_by).distinct(), list(partition_by), "left_semi")
+        touched = within_partitions(old, batch, partition_by)
         kept = touched.join(batch, _null_safe(touched, batch, keys), "left_anti")
         merged = kept.unionByName(batch.select(*old.columns))
         staging = f"{new_work_dir(spark, 'stream-merge')}/part"
