@@ -237,3 +237,114 @@ TIME_GRID_ALL_SERIES = _fill_all(_LOCF, with_value=False)
 FILL_LINEAR_ALL = _fill_all(_LINEAR)
 FILL_LOCF_ALL = _fill_all(_LOCF)
 FILL_CONSTANT_ALL = _fill_all(_CONSTANT)
+
+# --- Narrow CSV lines ---------------------------------------------------------------------------------------------
+# Split on every comma (1-based arrays): names at 1, 3, 5, values at 2, 4, 6, measure 7, value 8, tag 9.
+# A decimal number and an integer, as the value rules define them (surrounding spaces ignored).
+_DECIMAL_TEXT = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_INTEGER_TEXT = r"'^[+-]?[0-9]+$'"
+
+
+def _converts(v: str, t: str) -> str:
+    return f"""coalesce(CASE {t}
+        WHEN 'DOUBLE' THEN regexp_matches(trim({v}), {_DECIMAL_TEXT})
+                           AND isfinite(TRY_CAST(trim({v}) AS DOUBLE))
+        WHEN 'BIGINT' THEN regexp_matches(trim({v}), {_INTEGER_TEXT}) AND TRY_CAST(trim({v}) AS BIGINT) IS NOT NULL
+        WHEN 'BOOLEAN' THEN lower(trim({v})) IN ('true', 'false')
+        WHEN 'VARCHAR' THEN length({v}) > 0
+        ELSE false END, false)"""
+
+
+_NARROW_FIELDS = """
+SELECT file_name, line_no, len(f) AS n, f[1] AS k1, f[3] AS k2, f[5] AS k3, f[7] AS m, f[8] AS v, f[9] AS t
+FROM (SELECT file_name, line_no, string_split(line, ',') AS f FROM narrow_lines)
+"""
+
+NARROW_CSV_REJECTIONS = f"""
+WITH g AS ({_NARROW_FIELDS}),
+judged AS (
+  SELECT file_name, line_no, CASE
+    WHEN n < 9 OR k1 = '' OR k2 = '' OR k3 = '' OR m = '' THEN 'malformed_line'
+    WHEN k1 = k2 OR k1 = k3 OR k2 = k3 THEN 'duplicate_dimension'
+    WHEN t NOT IN ('DOUBLE', 'VARCHAR', 'BIGINT', 'BOOLEAN') THEN 'unknown_type'
+    WHEN NOT ({_converts('v', 't')}) THEN 'bad_value'
+  END AS reason
+  FROM g
+)
+SELECT file_name, line_no, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+CAST_MEASURES = f"""
+WITH g AS ({_NARROW_FIELDS} ), c AS (
+  SELECT file_name, line_no, t, v, {_converts('v', 't')} AS ok FROM g WHERE n >= 9
+)
+SELECT file_name, line_no, t AS measure_type,
+       CASE WHEN t = 'DOUBLE' AND ok THEN CAST(trim(v) AS DOUBLE) END AS measure_value_double,
+       CASE WHEN t = 'VARCHAR' AND ok THEN v END AS measure_value_varchar,
+       CASE WHEN t = 'BIGINT' AND ok THEN CAST(trim(v) AS BIGINT) END AS measure_value_bigint,
+       CASE WHEN t = 'BOOLEAN' AND ok THEN lower(trim(v)) = 'true' END AS measure_value_boolean,
+       ok
+FROM c
+"""
+
+_NARROW_PAIRS = """
+SELECT file_name, line_no, f[1] AS k1, f[2] AS v1, f[3] AS k2, f[4] AS v2, f[5] AS k3, f[6] AS v3
+FROM (SELECT file_name, line_no, string_split(line, ',') AS f FROM narrow_lines)
+"""
+
+
+def _dimension(name: str) -> str:
+    return f"CASE '{name}' WHEN p.k1 THEN p.v1 WHEN p.k2 THEN p.v2 WHEN p.k3 THEN p.v3 END AS {name}"
+
+
+NARROW_CSV_INGEST = f"""
+WITH refused AS ({NARROW_CSV_REJECTIONS}), typed AS ({CAST_MEASURES}), p AS ({_NARROW_PAIRS}),
+m AS (SELECT file_name, line_no, string_split(line, ',')[7] AS measure_name FROM narrow_lines)
+SELECT p.file_name, p.line_no, {_dimension('region')}, {_dimension('province')}, {_dimension('factory')},
+       m.measure_name, {_ts(f'{NOW_US} - 50000 * p.line_no')} AS time,
+       typed.measure_value_double, typed.measure_value_varchar, typed.measure_value_bigint, typed.measure_value_boolean
+FROM p
+JOIN m USING (file_name, line_no)
+JOIN typed USING (file_name, line_no)
+WHERE NOT EXISTS (SELECT 1 FROM refused r WHERE r.file_name = p.file_name AND r.line_no = p.line_no)
+"""
+
+# --- Write requests -----------------------------------------------------------------------------------------------
+
+COMMON_ATTRIBUTES_EXPAND = """
+SELECT seq, request_id,
+       list_sort(list_concat(
+           list_filter(coalesce(common.dimensions, []),
+                       lambda d: NOT coalesce(list_contains(list_transform(coalesce(dimensions, []), lambda x: x.name),
+                                                            d.name), false)),
+           coalesce(dimensions, []))) AS dimensions,
+       measure_name, measure_value,
+       coalesce(measure_value_type, common.measure_value_type) AS measure_value_type,
+       coalesce(time, common.time) AS time,
+       coalesce(version, common.version, 1) AS version
+FROM write_requests
+"""
+
+WRITE_REQUEST_VALIDATION = f"""
+WITH c AS ({COMMON_ATTRIBUTES_EXPAND})
+SELECT seq, request_id, CASE
+    WHEN measure_name IS NULL OR measure_name = '' OR len(dimensions) = 0 OR measure_value_type IS NULL
+         OR time IS NULL OR NOT regexp_matches(time, '^[0-9]+$') OR TRY_CAST(time AS BIGINT) IS NULL
+      THEN 'malformed_record'
+    WHEN len(list_distinct(list_transform(dimensions, lambda d: d.name))) < len(dimensions) THEN 'duplicate_dimension'
+    WHEN measure_value_type NOT IN ('DOUBLE', 'VARCHAR', 'BIGINT', 'BOOLEAN') THEN 'unknown_type'
+    WHEN NOT ({_converts('measure_value', 'measure_value_type')}) THEN 'bad_value'
+  END AS reason
+FROM c
+"""
+
+
+def _named(name: str) -> str:
+    return f"list_filter(dimensions, lambda d: d.name = '{name}')[1].value AS {name}"
+
+
+WIDEN_DIMENSIONS = f"""
+WITH c AS ({COMMON_ATTRIBUTES_EXPAND}), v AS ({WRITE_REQUEST_VALIDATION})
+SELECT c.seq, {_named('region')}, {_named('province')}, {_named('factory')}
+FROM c JOIN v USING (seq) WHERE v.reason IS NULL
+"""
