@@ -348,3 +348,70 @@ WITH c AS ({COMMON_ATTRIBUTES_EXPAND}), v AS ({WRITE_REQUEST_VALIDATION})
 SELECT c.seq, {_named('region')}, {_named('province')}, {_named('factory')}
 FROM c JOIN v USING (seq) WHERE v.reason IS NULL
 """
+
+# --- Appends and versioned upserts --------------------------------------------------------------------------------
+
+_STORED = ("region, province, factory, measure_name, time, version, measure_value_double, measure_value_varchar, "
+           "measure_value_bigint, measure_value_boolean")
+
+# Valid records as stored rows (epoch milliseconds to a timestamp, the value in its type's slot), with seq.
+VALID_RECORD_ROWS = f"""
+WITH c AS ({COMMON_ATTRIBUTES_EXPAND}), v AS ({WRITE_REQUEST_VALIDATION}), w AS ({WIDEN_DIMENSIONS})
+SELECT c.seq, c.request_id, w.region, w.province, w.factory, c.measure_name,
+       {_ts('CAST(c.time AS BIGINT) * 1000')} AS time, c.version,
+       CASE WHEN c.measure_value_type = 'DOUBLE' THEN CAST(trim(c.measure_value) AS DOUBLE) END AS measure_value_double,
+       CASE WHEN c.measure_value_type = 'VARCHAR' THEN c.measure_value END AS measure_value_varchar,
+       CASE WHEN c.measure_value_type = 'BIGINT' THEN CAST(trim(c.measure_value) AS BIGINT) END AS measure_value_bigint,
+       CASE WHEN c.measure_value_type = 'BOOLEAN' THEN lower(trim(c.measure_value)) = 'true' END
+         AS measure_value_boolean
+FROM c JOIN v USING (seq) JOIN w USING (seq)
+WHERE v.reason IS NULL
+"""
+
+APPEND_REQUESTS = f"""
+SELECT {_STORED.replace('time,', f"{_ts('epoch_us(time)')} AS time,")} FROM readings
+UNION ALL
+SELECT {_STORED} FROM ({VALID_RECORD_ROWS})
+"""
+
+# Every candidate row of an identity with its arrival: compacted stored rows first (-1), then records by seq.
+_ARRIVALS = f"""
+SELECT {_STORED}, -1 AS arrival, NULL::BIGINT AS seq, NULL::BIGINT AS request_id FROM ({COMPACT_READINGS})
+UNION ALL
+SELECT {_STORED}, seq AS arrival, seq, request_id FROM ({VALID_RECORD_ROWS})
+"""
+
+# The current row of an identity is the first arrival that reached its highest version.
+VERSIONED_UPSERT = f"""
+SELECT {_STORED} FROM (
+  SELECT *, row_number() OVER (PARTITION BY region, province, factory, measure_name, time
+                               ORDER BY version DESC, arrival) AS pick
+  FROM ({_ARRIVALS}))
+WHERE pick = 1
+"""
+
+UPSERT_REJECTIONS = f"""
+WITH a AS ({_ARRIVALS}),
+b AS (
+  SELECT *, max(version) OVER (PARTITION BY region, province, factory, measure_name, time ORDER BY arrival
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_max
+  FROM a),
+judged AS (
+  SELECT b.seq, b.request_id, b.before_max, CASE
+      WHEN b.before_max IS NULL OR b.version > b.before_max THEN NULL
+      WHEN b.version < b.before_max THEN 'stale_version'
+      WHEN (SELECT arg_min({{'d': p.measure_value_double, 'v': p.measure_value_varchar, 'b': p.measure_value_bigint,
+                             'o': p.measure_value_boolean}}, p.arrival)
+            FROM a p
+            WHERE p.region IS NOT DISTINCT FROM b.region AND p.province IS NOT DISTINCT FROM b.province
+              AND p.factory IS NOT DISTINCT FROM b.factory AND p.measure_name IS NOT DISTINCT FROM b.measure_name
+              AND p.time = b.time AND p.arrival < b.arrival AND p.version = b.before_max)
+           IS DISTINCT FROM {{'d': b.measure_value_double, 'v': b.measure_value_varchar, 'b': b.measure_value_bigint,
+                             'o': b.measure_value_boolean}}
+        THEN 'version_conflict'
+    END AS reason
+  FROM b WHERE b.arrival >= 0)
+SELECT seq, request_id, reason, before_max AS existing_version FROM judged WHERE reason IS NOT NULL
+UNION ALL
+SELECT seq, request_id, reason, NULL::BIGINT AS existing_version FROM ({WRITE_REQUEST_VALIDATION}) WHERE reason IS NOT NULL
+"""
