@@ -415,3 +415,60 @@ SELECT seq, request_id, reason, before_max AS existing_version FROM judged WHERE
 UNION ALL
 SELECT seq, request_id, reason, NULL::BIGINT AS existing_version FROM ({WRITE_REQUEST_VALIDATION}) WHERE reason IS NOT NULL
 """
+
+# --- Wide CSV lines -----------------------------------------------------------------------------------------------
+# A CSV field after a comma: a double-quoted run (a doubled quote inside is a quote) or text without commas.
+_CSV_FIELD = r"""',("(?:[^"]|"")*"|[^,"]*)'"""
+
+_WIDE_FIELDS = f"""
+SELECT file_name, line_no,
+       list_transform(regexp_extract_all(',' || line, {_CSV_FIELD}, 1),
+                      lambda x: CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+FROM wide_lines WHERE line_no <> 0 AND trim(line) <> ''
+"""
+
+_WIDE_JUDGED = f"""
+SELECT file_name, line_no, f, CASE
+    WHEN len(f) < 11 THEN 'malformed_line'
+    WHEN f[8] = '' AND f[9] = '' AND f[10] = '' AND f[11] = '' THEN 'no_measures'
+    WHEN f[11] <> '' AND NOT coalesce(regexp_matches(trim(f[11]), {_DECIMAL_TEXT})
+                                      AND isfinite(TRY_CAST(trim(f[11]) AS DOUBLE)), false) THEN 'bad_value'
+  END AS reason
+FROM ({_WIDE_FIELDS})
+"""
+
+WIDE_CSV_REJECTIONS = f"SELECT file_name, line_no, reason FROM ({_WIDE_JUDGED}) WHERE reason IS NOT NULL"
+
+WIDE_CSV_INGEST = f"""
+SELECT file_name, line_no, f[1] AS store, f[2] AS country, f[3] AS channel, f[4] AS shopper, f[5] AS session,
+       f[6] AS action, 'metrics' AS measure_name, {_ts(f'{NOW_US} - 50000 * line_no')} AS time,
+       nullif(f[8], '') AS search_term, nullif(f[9], '') AS product, nullif(f[10], '') AS promo,
+       CAST(nullif(trim(f[11]), '') AS DOUBLE) AS amount
+FROM ({_WIDE_JUDGED}) WHERE reason IS NULL
+"""
+
+INGEST_FILE_COUNTS = f"""
+WITH narrow AS (SELECT file_name, count(*) AS lines FROM narrow_lines GROUP BY ALL),
+narrow_refused AS (SELECT file_name, count(*) AS rejected FROM ({NARROW_CSV_REJECTIONS}) GROUP BY ALL),
+wide AS (SELECT file_name, count(*) AS lines FROM wide_lines GROUP BY ALL),
+wide_judged AS (SELECT file_name, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+                       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+                FROM ({_WIDE_JUDGED}) GROUP BY ALL)
+SELECT 'narrow' AS source, n.file_name, n.lines, n.lines - coalesce(r.rejected, 0) AS accepted,
+       coalesce(r.rejected, 0) AS rejected
+FROM narrow n LEFT JOIN narrow_refused r USING (file_name)
+UNION ALL
+SELECT 'wide' AS source, w.file_name, w.lines, coalesce(j.accepted, 0) AS accepted, coalesce(j.rejected, 0) AS rejected
+FROM wide w LEFT JOIN wide_judged j USING (file_name)
+"""
+
+REJECTION_COUNTS = f"""
+SELECT 'narrow' AS source, reason, count(*) AS rejected FROM ({NARROW_CSV_REJECTIONS}) GROUP BY ALL
+UNION ALL
+SELECT 'wide' AS source, reason, count(*) AS rejected FROM ({WIDE_CSV_REJECTIONS}) GROUP BY ALL
+UNION ALL
+SELECT 'write' AS source, reason, count(*) AS rejected FROM ({UPSERT_REJECTIONS}) GROUP BY ALL
+"""
+
+# The binned percentiles of still water over the rows the narrow ingest stores.
+INGEST_THEN_BINNED_PERCENTILES = BINNED_PERCENTILES.replace("FROM readings", f"FROM ({NARROW_CSV_INGEST})")
