@@ -472,3 +472,35 @@ SELECT 'write' AS source, reason, count(*) AS rejected FROM ({UPSERT_REJECTIONS}
 
 # The binned percentiles of still water over the rows the narrow ingest stores.
 INGEST_THEN_BINNED_PERCENTILES = BINNED_PERCENTILES.replace("FROM readings", f"FROM ({NARROW_CSV_INGEST})")
+
+# --- Exports ------------------------------------------------------------------------------------------------------
+
+
+def _between_days(start_days: int, end_days: int) -> str:
+    """Readings with now - start_days <= time <= now - end_days, bounds included."""
+    cols = _STORED.replace("time,", f"{_ts('epoch_us(time)')} AS time,")
+    return (f"SELECT {cols} FROM readings WHERE time >= {NOW} - INTERVAL {start_days} DAY "
+            f"AND time <= {NOW} - INTERVAL {end_days} DAY")
+
+
+EXPORT_RECENT = _between_days(2, 0)
+
+UNION_EXPORT_PARTS = f"{_between_days(2, 0)}\nUNION ALL\n{_between_days(4, 2)}"
+
+EXPORT_RECENT_PARQUET = f"""
+SELECT *, CAST(time AS DATE) AS date FROM ({EXPORT_RECENT})
+"""
+
+EXPORT_METADATA = """
+SELECT CAST(position AS INTEGER) AS position, name, type FROM (VALUES
+  (0, 'region', 'string'), (1, 'province', 'string'), (2, 'factory', 'string'), (3, 'measure_name', 'string'),
+  (4, 'time', 'timestamp'), (5, 'version', 'bigint'), (6, 'measure_value_double', 'double'),
+  (7, 'measure_value_varchar', 'string'), (8, 'measure_value_bigint', 'bigint'), (9, 'measure_value_boolean', 'boolean')
+) AS t(position, name, type)
+"""
+
+WIDE_INGEST_THEN_EXPORT = f"""
+SELECT store, country, channel, shopper, session, action, measure_name, time, search_term, product, promo, amount
+FROM ({WIDE_CSV_INGEST})
+WHERE time >= {_ts(f'{NOW_US} - 2 * 86400000000')} AND time <= {_ts(str(NOW_US))}
+"""

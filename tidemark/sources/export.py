@@ -16,6 +16,8 @@ surrounding spaces, quotes, commas, newlines and microseconds survive.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -118,20 +120,41 @@ def _write_metadata(spark: SparkSession, info: ExportInfo, schema: T.StructType)
     spark.createDataFrame(rows, meta_schema).coalesce(1).write.mode("errorifexists").json(info.metadata_path)
 
 
-def _raw_reader(spark: SparkSession, info: ExportInfo, schema: T.StructType, paths: list[str] | None = None):
+def _file_path(url: str) -> str:
+    """A manifest URL as a path to read: URLs percent-encode characters that folder names keep literally."""
+    return unquote(url)
+
+
+def _raw_reader(
+    spark: SparkSession, info: ExportInfo, schema: T.StructType, paths: list[str] | None = None,
+    restore_empty: bool = True, with_file: bool = False,
+):
+    """The export's rows; with ``with_file`` also ``_file_path``, the URL of the file each row came from."""
     reader = spark.read.schema(schema)
     if info.partition_by:
         reader = reader.option("basePath", info.data_path)
     target = paths if paths is not None else [info.data_path]
-    if info.format == "csv":
+    file_col = [F.col("_metadata.file_path").alias("_file_path")] if with_file else []
+    if info.format != "csv":
+        df = reader.parquet(*target)
+        return df.select("*", *file_col)
+    if not restore_empty:
         return reader.options(**CSV_READ_OPTIONS).csv(target)
-    return reader.parquet(*target)
+    # The reader turns any field equal to nullValue into null, so a quoted empty field ("") would read as
+    # null. It is read as a marker no stored value can know in advance (fresh per read), then made empty.
+    marker = f"\u0000empty-{uuid.uuid4().hex}"
+    df = reader.options(**{**CSV_READ_OPTIONS, "emptyValue": marker}).csv(target)
+    return df.select(*[
+        F.when(F.col(f.name) == marker, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ], *file_col)
 
 
 def _count_files(spark: SparkSession, info: ExportInfo, schema: T.StructType) -> DataFrame:
     parts = set(info.partition_by)
     ordered = T.StructType([f for f in schema.fields if f.name not in parts] + [schema[c] for c in info.partition_by])
-    df = _raw_reader(spark, info, ordered)
+    df = _raw_reader(spark, info, ordered, restore_empty=False)
     return df.groupBy(F.col("_metadata.file_path").alias("url")).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -161,7 +184,7 @@ def _describe(spark: SparkSession, dest: str) -> tuple[ExportInfo, T.StructType,
 def read_export(spark: SparkSession, dest: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read an export using only its manifest and metadata; partition columns come from folder names."""
     info, schema, names = _describe(spark, dest)
-    urls = [r["url"] for r in read_manifest(spark, dest).filter(F.col("rows") > 0).select("url").collect()]
+    urls = [_file_path(r["url"]) for r in read_manifest(spark, dest).filter(F.col("rows") > 0).select("url").collect()]
     if not urls:
         df = spark.createDataFrame([], schema)
     else:
@@ -181,8 +204,8 @@ def preview(spark: SparkSession, dest: str, n: int = 10, columns: Sequence[str]
         total += r["rows"]
     if not urls:
         return spark.createDataFrame([], schema).select(*(columns or names))
-    order = F.array_position(F.array(*[F.lit(u) for u in urls]), F.col("_metadata.file_path"))
-    df = _raw_reader(spark, info, schema, urls).select(
+    order = F.array_position(F.array(*[F.lit(u) for u in urls]), F.col("_file_path"))
+    df = _raw_reader(spark, info, schema, [_file_path(u) for u in urls], with_file=True).select(
         "*", order.alias("_file"), F.monotonically_increasing_id().alias("_pos")
     )
     return df.orderBy("_file", "_pos").limit(n).select(*(columns or names))
