@@ -166,7 +166,8 @@ filled AS (SELECT {gk}, g.o, g.gt, {value} AS value
 """
 
 
-_LINEAR = "CASE WHEN g.p_t = g.gt THEN g.p_v ELSE g.p_v + (n.n_v - g.p_v) * (g.gt - g.p_t) / (n.n_t - g.p_t) END"
+_LINEAR = ("CASE WHEN g.p_t = g.gt THEN g.p_v "
+           "ELSE g.p_v + (n.n_v - g.p_v) * ((g.gt - g.p_t)::DOUBLE / (n.n_t - g.p_t)::DOUBLE) END")
 _LOCF = "g.p_v"
 _CONSTANT = "CASE WHEN g.p_t = g.gt THEN g.p_v ELSE 10.0 END"
 
@@ -504,3 +505,22 @@ SELECT store, country, channel, shopper, session, action, measure_name, time, se
 FROM ({WIDE_CSV_INGEST})
 WHERE time >= {_ts(f'{NOW_US} - 2 * 86400000000')} AND time <= {_ts(str(NOW_US))}
 """
+
+# --- Threshold series of one factory --------------------------------------------------------------------------
+
+
+def _points_list(cond: str) -> str:
+    return f"coalesce(list({{'time': {_ts('gt')}, 'value': value}} ORDER BY gt) FILTER (WHERE {cond}), [])"
+
+
+ABOVE_THRESHOLD = _grid10("plant-hq-0001") + (
+    f"SELECT factory, {_points_list('value > 70.0')} AS still_water_above_threshold, "
+    "count(*) FILTER (WHERE value > 70.0) AS count_still_water_above_threshold, "
+    + _round("count(*) FILTER (WHERE value > 70.0) / count(*)", 4)
+    + " AS fraction_still_water_above_threshold FROM filled GROUP BY ALL"
+)
+
+BELOW_THRESHOLD = _grid10("plant-hq-0001") + (
+    f"SELECT factory, {_points_list('value < 75.0 AND gt > o + 60000000')} AS below_threshold "
+    "FROM filled GROUP BY ALL"
+)
