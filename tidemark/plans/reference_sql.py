@@ -524,3 +524,11 @@ BELOW_THRESHOLD = _grid10("plant-hq-0001") + (
     f"SELECT factory, {_points_list('value < 75.0 AND gt > o + 60000000')} AS below_threshold "
     "FROM filled GROUP BY ALL"
 )
+
+COLLECT_SERIES = f"""
+SELECT factory, measure_name,
+       list({{'time': {_ts('epoch_us(time)')}, 'value': measure_value_double}} ORDER BY time, measure_value_double)
+         AS series
+FROM ({_recent(hours=24, measure=None, require_factory=True)})
+GROUP BY ALL
+"""
