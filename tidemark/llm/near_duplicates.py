@@ -9,8 +9,8 @@ large are branched by further tokens; small ones are compared exhaustively.
 1. Documents with equal sets become one, so copies cost nothing from here on.
 2. In each node, signatures link documents that may be similar. Linked documents
    form candidate groups.
-3. Within a candidate group, or within the nodes of a group too large for that,
-   the full sets decide. Only what connects the group is kept of its links.
+3. Within a candidate group, the full sets decide. A group too large for that is
+   decided in the parts of it that met in a node. Only what connects the documents is kept of their links.
 4. Connected components of these links are the groups of near-duplicates.
 
 What is shuffled grows with the documents, not with the pairs in a group.
@@ -172,7 +172,9 @@ def _compare_signatures(least: float) -> Callable[[Iterator[pa.RecordBatch]], It
                     if len(near):
                         roots = np.array(sets.parent)
                 ahead += 1
-            yield _stars(sets, ids)
+            stars = _stars(sets, ids)
+            others = np.flatnonzero([sets.find(i) != i for i in range(len(ids))])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[others]), *stars.columns], ["node", "a", "b"])
 
     return compare
 
@@ -260,14 +262,15 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "d
     nodes = _small_nodes(distinct, folder)
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     compared = nodes.join(distinct.select("doc_id", "tokens"), "doc_id").repartition(partitions, "node").sortWithinPartitions("node", "doc_id")
-    candidates = compared.mapInArrow(_compare_signatures(percent / 100 - SLACK), "a bigint, b bigint").distinct()
-    groups = stored(connected_components(candidates, f"{folder}/candidates"), f"{folder}/groups")
+    met = stored(compared.mapInArrow(_compare_signatures(percent / 100 - SLACK), "node bigint, a bigint, b bigint"), f"{folder}/met")
+    groups = stored(connected_components(met.select("a", "b"), f"{folder}/candidates"), f"{folder}/groups")
 
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
     sized = groups.join(sizes, "root")
     whole = sized.filter(F.col("size") <= LARGEST_NODE).select(F.col("root").alias("part"), F.col("node").alias("doc_id"))
-    large = sized.filter(F.col("size") > LARGEST_NODE).select(F.col("node").alias("doc_id"))
-    parts = whole.union(nodes.join(large, "doc_id").select(F.xxhash64("node").alias("part"), "doc_id"))
+    large = sized.filter(F.col("size") > LARGEST_NODE).select(F.col("node").alias("a"))
+    within = met.join(large, "a", "left_semi").select(F.xxhash64("node", "b").alias("part"), "a", "b")
+    parts = whole.union(within.select("part", "a")).union(within.select("part", "b").distinct())
     texts = parts.join(rows, "doc_id").repartition(partitions, "part").sortWithinPartitions("part", "doc_id")
     links = texts.mapInArrow(_compare_sets(percent), "a bigint, b bigint").distinct()
     linked = connected_components(links, f"{folder}/links")
