@@ -35,10 +35,11 @@ TOKENS = 128
 # once in four million.
 TREES = 16
 FIRST_TOKENS = 3
-# Nodes of more documents are branched. Every level keeps a pair of resemblance 0.85 together in one child on average.
+# Nodes of more documents are branched, by so many tokens at a time. Every token keeps a pair of resemblance 0.85 together in one child on average.
 LARGEST_NODE = 500
+MORE_TOKENS = 3
 SECOND_CHILD = 0.18
-DEEPEST = 16
+DEEPEST = 6
 # Signatures estimate resemblance with a deviation of 0.03 at 0.85; this far below the threshold none is missed.
 SLACK = 0.14
 
@@ -75,27 +76,29 @@ def _sketch(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 
 def _nodes(batch: pa.RecordBatch, parents: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Children of the nodes that documents are in, or their first nodes."""
+    """Nodes that documents reach from the nodes they are in, or their first nodes."""
     tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint16).reshape(-1, TOKENS).astype(np.uint64)
-    rows = np.arange(len(tokens))
 
-    def child(node: np.ndarray, number: int) -> np.ndarray:
+    def child(node: np.ndarray, rows: np.ndarray, number: int) -> np.ndarray:
         chosen = (mix(node + np.uint64(number)) % np.uint64(TOKENS)).astype(np.int64)
         return mix(node * np.uint64(3) + (tokens[rows, chosen] << np.uint64(8)) + (chosen.astype(np.uint64) << np.uint64(32)) + np.uint64(number))
 
-    def shaped(nodes: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), batch.column("doc_id").take(pa.array(chosen))], ["node", "doc_id"])
+    def shaped(nodes: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), batch.column("doc_id").take(pa.array(rows))], ["node", "doc_id"])
 
+    rows = np.arange(len(tokens))
     if parents is None:
         for tree in range(TREES):
             node = mix(np.full(len(tokens), 1000 + tree, np.uint64))
             for _ in range(FIRST_TOKENS):
-                node = child(node, 1)
+                node = child(node, rows, 1)
             yield shaped(node, rows)
     else:
-        yield shaped(child(parents, 1), rows)
-        twice = (mix(parents ^ np.uint64(0x5BD1E995)) >> np.uint64(11)).astype(np.float64) / 2.0**53 < SECOND_CHILD
-        yield shaped(child(parents, 2)[twice], rows[twice])
+        for _ in range(MORE_TOKENS):
+            twice = (mix(parents ^ np.uint64(0x5BD1E995)) >> np.uint64(11)).astype(np.float64) / 2.0**53 < SECOND_CHILD
+            both = np.concatenate([child(parents, rows, 1), child(parents[twice], rows[twice], 2)])
+            parents, rows = both, np.concatenate([rows, rows[twice]])
+        yield shaped(parents, rows)
 
 
 def _first_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
