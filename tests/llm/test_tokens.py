@@ -41,7 +41,7 @@ def test_cached_units_give_the_ids_of_the_whole_text(name, keeps_space, odd_text
         ids = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == ids
         if not keeps_space:
-            assert codec.encode(text) == ids
+            assert codec.encode([text]).to_pylist() == [ids]
 
     check()
     for text, ids in zip(odd_texts, encoder.encode(odd_texts)):

@@ -15,11 +15,13 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.subwords import CACHE_UNITS, LONGEST_CACHED, byte_alphabet
+from tidemark.llm.subwords import CACHE_UNITS, LONGEST_CACHED, byte_alphabet, pack_ids
 
 # Latin letters that lower-case to a single letter and need no composition.
 _LATIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
@@ -52,7 +54,8 @@ class MergeCodec:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if special else None
         self.strings = {number: token for token, number in {**self.vocabulary, **special}.items()}
         self.alphabet = byte_alphabet()
-        self.known: dict[str, list[int]] = {"": []}
+        self.shown = pa.array([self.strings.get(number, "") for number in range(max(self.strings) + 1)], pa.string())
+        self.known: dict[str, bytes] = {"": b""}
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word, written in the vocabulary's alphabet."""
@@ -103,23 +106,27 @@ class MergeCodec:
                     ids.extend(self.merge(word))
         return ids
 
-    def encode(self, text: str | None) -> list[int]:
-        """The ids of a whole text; null counts as empty."""
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
+        """The ids of whole texts; null counts as empty. Words are merged once and their ids kept."""
         if len(self.known) > CACHE_UNITS:
-            self.known = {"": []}
-        known, ids = self.known, []
-        for unit in (text or "").replace("\n", " ").split(" "):
-            found = known.get(unit)
-            if found is None:
-                found = self.encode_unit(unit)
-                if len(unit) <= LONGEST_CACHED:
-                    known[unit] = found
-            ids += found
-        return ids
-
-    def decode(self, ids: list[int], separator: str = " ") -> str:
-        """The vocabulary strings of the ids, joined; unknown ids are left out."""
-        return separator.join([self.strings[number] for number in ids if number in self.strings])
+            self.known = {"": b""}
+        known, ids, ends = self.known, [], [0]
+        for text in texts:
+            units = (text or "").replace("\n", " ").split(" ")
+            found = list(map(known.get, units))
+            if None in found:
+                for place, unit in enumerate(units):
+                    if found[place] is None:
+                        found[place] = known.get(unit) or pack_ids(self.encode_unit(unit))
+                        if len(unit) <= LONGEST_CACHED:
+                            known[unit] = found[place]
+            ids.append(b"".join(found))
+            ends.append(ends[-1] + len(ids[-1]) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+    def decode(self, ids: pa.ListArray, separator: str = " ") -> pa.StringArray:
+        """The vocabulary strings of each list of ids, joined."""
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.shown.take(ids.values)), separator)
 
 
 @lru_cache(maxsize=2)
@@ -143,9 +150,8 @@ def encode_and_decode(documents: DataFrame, path: str, key: str = "doc_id", text
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [codec.encode(value) for value in part.column(1).to_pylist()]
-                columns = [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(codec.decode, ids), pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, [key, "ids", "decoded"])
+                ids = codec.encode(part.column(1).to_pylist())
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, codec.decode(ids)], [key, "ids", "decoded"])
 
     wanted = documents.select(F.col(key), F.col(text).cast("string"))
     return wanted.mapInArrow(encode, f"`{key}` {kind}, ids array<int>, decoded string")
