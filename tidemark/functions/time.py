@@ -66,12 +66,25 @@ def utc_hour(col: Column | str) -> Column:
 
 def lookback(df: DataFrame, duration: dt.timedelta, now: dt.datetime = DEFAULT_NOW, col: str = "time") -> DataFrame:
     """Rows strictly newer than ``now - duration``, with no upper bound (``time > ago(d)``)."""
-    return df.filter(F.col(col) > ts(to_micros(now) - to_micros(duration)))
+    earliest = to_micros(now) - to_micros(duration)
+    return within_dates(df, col, earliest).filter(F.col(col) > ts(earliest))
 
 
 def time_between(df: DataFrame, start: dt.datetime, end: dt.datetime, col: str = "time") -> DataFrame:
     """Rows in the closed range ``[start, end]``."""
-    return df.filter(F.col(col).between(ts(to_micros(start)), ts(to_micros(end))))
+    return within_dates(df, col, to_micros(start), to_micros(end)).filter(F.col(col).between(ts(to_micros(start)), ts(to_micros(end))))
+
+
+def within_dates(df: DataFrame, col: str, first_us: int, last_us: int | None = None) -> DataFrame:
+    """Bound the ``date`` partitions of a stored table to those that hold the wanted times.
+
+    Stored tables are partitioned by the UTC date of ``time``. A frame without a date column is returned as it is.
+    """
+    if col != "time" or dict(df.dtypes).get("date") != "date":
+        return df
+    day = lambda us: F.date_from_unix_date(F.lit(us // MICROS_PER_DAY).cast("int"))
+    df = df.filter(F.col("date") >= day(first_us))
+    return df if last_us is None else df.filter(F.col("date") <= day(last_us))
 
 
 def ordinal_time(position: Column, now: dt.datetime = DEFAULT_NOW, spacing_ms: int = 50) -> Column:

@@ -75,8 +75,3 @@ def value_converts(text: Column, type_tag: Column) -> Column:
         .when(type_tag == "BOOLEAN", parse_boolean(text).isNotNull())
         .otherwise(F.lit(False))
     )
-
-
-def round_half_away(x: Column, places: int) -> Column:
-    """Round to ``places`` decimals, halves away from zero (Spark's HALF_UP on the decimal value)."""
-    return F.round(x, places)

@@ -81,6 +81,8 @@ def segments(points: DataFrame, keys: Sequence[str], chunk: dt.timedelta = DEFAU
     chunk_us = to_micros(chunk)
     pts = (
         points.withColumn("_c", floor_div(F.col("_t"), chunk_us))
+        # The join below asks for this of one side only; stated here, both sides share one scan and one shuffle.
+        .filter(F.col("_c").isNotNull())
         # One shuffle on (keys, chunk) serves both the per-time average and the window.
         .repartition(*keys, "_c")
         .groupBy(*keys, "_c", "_t")

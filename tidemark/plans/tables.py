@@ -40,15 +40,18 @@ def with_date(df: DataFrame) -> DataFrame:
     return df.withColumn("date", utc_date("time"))
 
 
-def write_by_date(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write rows partitioned by UTC date; with ``mode='overwrite'`` only the dates present are replaced."""
+def write_by_date(df: DataFrame, path: str, mode: str = "errorifexists", whole: bool = False) -> None:
+    """Write rows partitioned by UTC date.
+
+    With ``mode='overwrite'`` only the dates present are replaced, or the whole table if ``whole`` is set.
+    """
     out = with_date(df) if "date" not in df.columns else df
     # Rebalance rather than repartition by date: adaptive execution splits a hot date across several
     # tasks of the advisory size, so one busy day never funnels into a single writer.
     (
         out.hint("rebalance", "date")
         .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy("date")
         .parquet(path)
     )
@@ -76,9 +79,14 @@ def ingest_narrow(
     spark: SparkSession, lines: DataFrame, table_path: str, rejections_path: str, now: dt.datetime = DEFAULT_NOW,
     mode: str = "errorifexists",
 ) -> IngestReport:
-    """Load narrow CSV lines: accepted rows to a date-partitioned table, refused lines with reasons aside."""
+    """Load narrow CSV lines: accepted rows to a date-partitioned table, refused lines with reasons aside.
+
+    Rows get version 1, so that write requests can be merged into the table. With
+    ``mode='overwrite'`` an earlier table is replaced whole, dates that this load lacks included.
+    """
     parsed = narrow_csv.parse_narrow(lines, now)
-    write_by_date(narrow_csv.accepted_rows(parsed), table_path, mode)
+    versioned = narrow_csv.accepted_rows(parsed).withColumn("version", F.lit(1).cast("long"))
+    write_by_date(versioned, table_path, mode, whole=True)
     narrow_csv.rejected_lines(parsed).write.mode("overwrite" if mode == "overwrite" else mode).parquet(
         rejections_path
     )
@@ -200,6 +208,17 @@ def touched_dates(rows: DataFrame) -> list:
     return [r[0] for r in with_date(rows).select("date").distinct().collect()]
 
 
+def changed_dates(before: DataFrame, after: DataFrame) -> list:
+    """Dates on which two versions of the same partitions hold different rows, by row counts and summed row hashes."""
+
+    def marks(rows: DataFrame, name: str) -> DataFrame:
+        row_hash = F.xxhash64(*READINGS_COLUMNS).cast("decimal(20,0)")
+        return rows.groupBy("date").agg(F.struct(F.count(F.lit(1)), F.sum(row_hash)).alias(name))
+
+    both = marks(before, "old").join(marks(after, "new"), "date", "full")
+    return [row.date for row in both.filter(~F.col("old").eqNullSafe(F.col("new"))).select("date").collect()]
+
+
 def upsert_table(
     spark: SparkSession,
     table_path: str,
@@ -215,8 +234,8 @@ def upsert_table(
     Rejections (validation failures, stale and conflicting versions) are
     written first. A record and every stored row of its identity share a UTC
     date, so only the dates the records touch are read (a filter on the
-    partition column, pruned at planning time), merged with the records and
-    rewritten through a staging folder; other dates are not touched.
+    partition column, pruned at planning time) and merged with the records in
+    a staging folder; of these, only the dates that differ are rewritten.
     Replaying the same requests leaves the table as it is. With
     ``replay_safe`` the rejections and the staging folder are overwritten, so
     a batch processed again after a failure writes the same output once.
@@ -234,7 +253,9 @@ def upsert_table(
         merged = U.merge(stored.select(*READINGS_COLUMNS), rows, order)
         staged = f"{staging or new_work_dir(spark, 'upsert-staging')}/table"
         write_by_date(merged, staged, mode)
-        write_by_date(spark.read.parquet(staged), table_path, "overwrite")
+        changed = changed_dates(stored, spark.read.parquet(staged))
+        if changed:
+            write_by_date(spark.read.parquet(staged).filter(F.col("date").isin(changed)), table_path, "overwrite")
     finally:
         rows.unpersist()
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,6 +60,7 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder under the shared checkpoint root for one job run."""
     root = checkpoint_root(spark)
     path = f"{root}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=False)
+    # Through Hadoop, so that the folder is made where executors write, not on the driver's disk.
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
     return path

@@ -28,6 +28,8 @@ from pyspark.sql import types as T
 # CSV options shared by writer and reader so every value round-trips exactly.
 CSV_OPTIONS = {
     "header": "false",
+    # Records end in a line feed alone, so carriage returns in texts are read back as they are.
+    "lineSep": "\n",
     "nullValue": "",
     "emptyValue": '""',
     "quote": '"',

@@ -9,6 +9,7 @@ null. Each data line becomes one record with ``time = now - 50 ms * line_no``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +32,12 @@ MALFORMED = "malformed_line"
 NO_MEASURES = "no_measures"
 BAD_VALUE = "bad_value"
 
-# A comma outside double quotes: followed by an even number of quotes up to the end.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 
 def split_quoted(line: Column) -> Column:
-    """CSV fields of a line, honouring double quotes and doubled quotes."""
-    raw = F.split(line, _SEPARATOR, -1)
+    """CSV fields of a line, honouring double quotes and doubled quotes, in time linear in its length."""
+    # Between quotes, every second piece lies outside of them. Only commas there separate fields.
+    pieces = F.transform(F.split(line, '"', -1), lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", "\n")).otherwise(p))
+    raw = F.split(F.array_join(pieces, '"'), "\n", -1)
 
     def unquote(x: Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
@@ -51,21 +51,14 @@ def is_blank(line: Column) -> Column:
     return F.length(F.trim(line)) == 0
 
 
-def header_names(lines: DataFrame) -> list[str]:
-    """Column names from the header lines (line 0) of all files; they must agree.
-
-    Collects the distinct header texts only, a handful of short strings.
-    """
-    headers = [r[0] for r in lines.filter(F.col("line_no") == 0).select("line").distinct().limit(33).collect()]
-    if not headers:
-        return list(DEFAULT_HEADER)
-    parsed = {tuple(_split_header(h)) for h in headers}
-    if len(parsed) > 1:
-        raise ValueError(f"files disagree on their header: {sorted(parsed)[:3]}")
-    names = list(parsed.pop())
-    if len(names) < WIDE_FIELDS:
-        raise ValueError(f"header names {len(names)} fields, expected {WIDE_FIELDS}")
-    return names[:WIDE_FIELDS]
+def header_names(lines: DataFrame) -> dict[str, list[str]]:
+    """Field names by header text (line 0 of the files). Files that share a header count once."""
+    headers = [r[0] for r in lines.filter(F.col("line_no") == 0).select("line").distinct().collect()]
+    names = {header: _split_header(header)[:WIDE_FIELDS] for header in sorted(headers)}
+    for found in names.values():
+        if len(found) < WIDE_FIELDS:
+            raise ValueError(f"header names {len(found)} fields, expected {WIDE_FIELDS}")
+    return names
 
 
 def _split_header(text: str) -> list[str]:
@@ -77,11 +70,17 @@ def _split_header(text: str) -> list[str]:
 def parse_wide(lines: DataFrame, now: dt.datetime = DEFAULT_NOW, names: list[str] | None = None) -> DataFrame:
     """Every data line (not header, not blank) with its reason (null when accepted) and typed record.
 
-    Output: ``file_name, line_no, <6 dimensions>, measure_name, time, <3 text measures>, <number>, reason``.
+    Output: ``file_name, line_no, <6 dimensions>, measure_name, time, <3 text measures>, <number>, reason``. Columns
+    are named by ``names``, or else by each file's own header; a name that a file's header lacks is null in its rows.
     """
-    names = names or header_names(lines)
+    headers = {} if names else header_names(lines)
+    named = list(headers.values()) or [names or list(DEFAULT_HEADER)]
     data = lines.filter((F.col("line_no") != 0) & ~is_blank(F.col("line")))
-    staged = data.select("file_name", "line_no", split_quoted(F.col("line")).alias("_f"))
+    header = F.lit(None)
+    if len(named) > 1:
+        own = lines.filter(F.col("line_no") == 0).select("file_name", F.col("line").alias("_h")).dropDuplicates(["file_name"])
+        data, header = data.join(own, "file_name", "left"), F.col("_h")
+    staged = data.select("file_name", "line_no", header.alias("_h"), split_quoted(F.col("line")).alias("_f"))
     f = F.col("_f")
 
     def field(i: int) -> Column:
@@ -96,14 +95,25 @@ def parse_wide(lines: DataFrame, now: dt.datetime = DEFAULT_NOW, names: list[str
         .when(no_measures, F.lit(NO_MEASURES))
         .when(measures[3].isNotNull() & amount.isNull(), F.lit(BAD_VALUE))
     )
+
+    def columns(places: Iterable[int], value: Callable[[int], Column]) -> list[Column]:
+        """One column for each name that a header gives to one of these places."""
+        if len(named) == 1:
+            return [value(i).alias(named[0][i]) for i in places]
+        found: dict[str, list[Column]] = {}
+        for text, fields in headers.items():
+            for i in places:
+                found.setdefault(fields[i], []).append(F.when(F.col("_h") == F.lit(text), value(i)))
+        return [F.coalesce(*values).alias(name) for name, values in found.items()]
+
     return staged.select(
         "file_name",
         "line_no",
-        *[F.get(f, i).alias(names[i]) for i in DIMENSION_FIELDS],
+        *columns(DIMENSION_FIELDS, lambda i: F.get(f, i)),
         F.lit(MEASURE_NAME).alias("measure_name"),
         ordinal_time(F.col("line_no"), now).alias("time"),
-        *[field(i).alias(names[i]) for i in TEXT_MEASURE_FIELDS],
-        amount.alias(names[NUMBER_FIELD]),
+        *columns(TEXT_MEASURE_FIELDS, field),
+        *columns([NUMBER_FIELD], lambda _: amount),
         reason.alias("reason"),
     )
 

@@ -128,7 +128,3 @@ def drain(query) -> None:
         query.processAllAvailable()
     finally:
         query.stop()
-
-
-def partition_value(df: DataFrame, name: str, value: Column) -> DataFrame:
-    return df.withColumn(name, value)
