@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import os
+import shutil
+import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
+from tidemark.functions.time import lookback
 from tidemark.plans import tables
 from tidemark.sources.readings import READINGS_COLUMNS
 from tidemark.sources.write_requests import WRITE_REQUESTS_SCHEMA
@@ -39,3 +46,71 @@ def test_load_replace_and_upsert_twice(spark, scratch):
     before = files_of(table)
     tables.upsert_table(spark, table, requests, f"{scratch}/refused-2")
     assert files_of(table) == before
+
+
+PLANT = [("region", "north"), ("province", "p1"), ("factory", "plant-1")]
+START = int(dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+
+def requests_of(spark, records):
+    """Made-up write records from (seq, dimensions, value, day, version)."""
+    rows = [
+        (seq, 1, None, dimensions, "temperature", value, "DOUBLE", str(START + day * 86_400_000), version)
+        for seq, dimensions, value, day, version in records
+    ]
+    return spark.createDataFrame(rows, WRITE_REQUESTS_SCHEMA)
+
+
+def test_other_dimensions_are_stored_and_tell_records_apart(spark, scratch):
+    table = f"{scratch}/table"
+    tables.write_by_date(tables.valid_rows(requests_of(spark, [(1, PLANT, "1", 0, 1)])).select(*READINGS_COLUMNS), table)
+    lines = [(2, [*PLANT, ("line", "a")], "2", 0, 1), (3, [("line", "b"), *PLANT], "3", 0, 1), (4, [*PLANT, ("line", "a")], "4", 0, 2)]
+    tables.upsert_table(spark, table, requests_of(spark, lines), f"{scratch}/refused")
+    found = {(row.other_dimensions[0].value if row.other_dimensions else None, row.measure_value_double) for row in tables.read_stored(spark, table).collect()}
+    assert found == {(None, 1.0), ("a", 4.0), ("b", 3.0)}
+    assert spark.read.parquet(f"{scratch}/refused").count() == 0
+
+
+@pytest.mark.parametrize("stop", ["before the swap", "within the swap", "after the swap"])
+def test_an_upsert_that_stops_can_be_repeated(spark, scratch, monkeypatch, stop):
+    table, refused, staging = f"{scratch}/table", f"{scratch}/refused", f"{scratch}/staging"
+    tables.write_by_date(tables.valid_rows(requests_of(spark, [(1, PLANT, "1", 0, 5), (2, PLANT, "1", 1, 5)])), table)
+    batch = requests_of(spark, [(3, PLANT, "2", 0, 6), (4, PLANT, "3", 1, 7), (5, PLANT, "4", 1, 6), (6, PLANT, "5", 2, 1)])
+    write = tables.write_by_date
+
+    def broken(rows, path, *args, **options):
+        if path == table and stop != "after the swap":
+            if stop == "within the swap":
+                write(rows.filter("date = '2024-01-05'"), path, *args, **options)
+                shutil.rmtree(f"{table}/date=2024-01-06")
+            raise RuntimeError("stopped")
+        write(rows, path, *args, **options)
+
+    monkeypatch.setattr(tables, "write_by_date", broken)
+    with contextlib.suppress(RuntimeError):
+        tables.upsert_table(spark, table, batch, refused, staging=staging, replay_safe=True)
+    monkeypatch.setattr(tables, "write_by_date", write)
+    tables.upsert_table(spark, table, batch, refused, staging=staging, replay_safe=True)
+    assert sorted(row.measure_value_double for row in tables.read_stored(spark, table).collect()) == [2.0, 3.0, 5.0]
+    assert [(row.seq, row.reason, row.existing_version) for row in spark.read.parquet(refused).collect()] == [(5, "stale_version", 7)]
+
+
+def test_time_filters_count_from_the_present(spark):
+    now = dt.datetime.now(dt.timezone.utc)
+    times = spark.createDataFrame([(now - dt.timedelta(hours=h),) for h in (1, 3)], "time timestamp")
+    assert lookback(times, dt.timedelta(hours=2)).count() == 1
+
+
+def test_sweep_drops_and_rewrites_dates(spark):
+    name = f"swept_{uuid.uuid4().hex[:8]}"
+    tables.create_managed_table(spark, tables.valid_rows(requests_of(spark, [(d, PLANT, str(d), d, 1) for d in range(-5, 5)])), name)
+    extra = spark.table(name).filter("date = '2024-01-04'").withColumn("time", F.expr("time + interval 13 hours"))
+    extra.write.mode("append").parquet(scratch_of(spark, name))
+    spark.read.parquet(scratch_of(spark, name)).select(spark.table(name).columns).write.insertInto(name)
+    tables.sweep_table(spark, name, dt.datetime(2024, 1, 11, 12, tzinfo=dt.timezone.utc))
+    kept = sorted(row.time.astimezone(dt.timezone.utc).strftime("%d %H") for row in spark.table(name).collect())
+    assert kept == ["04 13", "05 00", "06 00", "07 00", "08 00", "09 00"]
+
+
+def scratch_of(spark, name: str) -> str:
+    return f"{spark.conf.get('spark.checkpoint.dir')}/{name}-rows"

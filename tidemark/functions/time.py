@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
-# The natural "now" of the stored telemetry: 2024-01-01 00:00:00 UTC.
-DEFAULT_NOW = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+def moment(now: dt.datetime | None) -> dt.datetime:
+    """``now``, or the present where none is given."""
+    return now if now is not None else dt.datetime.now(dt.timezone.utc)
 
 
 def to_micros(value: dt.datetime | dt.timedelta | int | float) -> int:
@@ -64,9 +66,9 @@ def utc_hour(col: Column | str) -> Column:
     return ts(floor_to(micros(col), 3_600 * MICROS_PER_SECOND))
 
 
-def lookback(df: DataFrame, duration: dt.timedelta, now: dt.datetime = DEFAULT_NOW, col: str = "time") -> DataFrame:
+def lookback(df: DataFrame, duration: dt.timedelta, now: dt.datetime | None = None, col: str = "time") -> DataFrame:
     """Rows strictly newer than ``now - duration``, with no upper bound (``time > ago(d)``)."""
-    earliest = to_micros(now) - to_micros(duration)
+    earliest = to_micros(moment(now)) - to_micros(duration)
     return within_dates(df, col, earliest).filter(F.col(col) > ts(earliest))
 
 
@@ -87,6 +89,6 @@ def within_dates(df: DataFrame, col: str, first_us: int, last_us: int | None = N
     return df if last_us is None else df.filter(F.col("date") <= day(last_us))
 
 
-def ordinal_time(position: Column, now: dt.datetime = DEFAULT_NOW, spacing_ms: int = 50) -> Column:
+def ordinal_time(position: Column, now: dt.datetime | None = None, spacing_ms: int = 50) -> Column:
     """Synthetic record time ``now - spacing * position`` used by the CSV loaders."""
-    return ts(F.lit(to_micros(now)) - position.cast("long") * F.lit(spacing_ms * 1000))
+    return ts(F.lit(to_micros(moment(now))) - position.cast("long") * F.lit(spacing_ms * 1000))

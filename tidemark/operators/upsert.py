@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import utc_date
-from tidemark.sources.readings import IDENTITY, READINGS_COLUMNS
+from tidemark.sources.readings import IDENTITY, STORED_COLUMNS, with_other_dimensions
 
 SLOTS = ("measure_value_double", "measure_value_bigint", "measure_value_varchar", "measure_value_boolean")
 STALE = "stale_version"
@@ -55,12 +55,12 @@ def _preference(n: int) -> list[Column]:
 
 
 def _stored_items(stored: DataFrame, n: int) -> DataFrame:
-    return stored.select(*READINGS_COLUMNS, *[F.lit(STORED_ORDER).cast("long").alias(o) for o in _order_cols(n)])
+    return with_other_dimensions(stored).select(*STORED_COLUMNS, *[F.lit(STORED_ORDER).cast("long").alias(o) for o in _order_cols(n)])
 
 
 def _incoming_items(rows: DataFrame, orders: list[str]) -> DataFrame:
     ocols = _order_cols(len(orders))
-    return rows.select(*READINGS_COLUMNS, *[F.col(o).cast("long").alias(a) for o, a in zip(orders, ocols)])
+    return with_other_dimensions(rows).select(*STORED_COLUMNS, *[F.col(o).cast("long").alias(a) for o, a in zip(orders, ocols)])
 
 
 def compact(stored: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def compact(stored: DataFrame) -> DataFrame:
 
 def _resolve(items: DataFrame, n: int) -> DataFrame:
     w = Window.partitionBy(*[F.col(c) for c in IDENTITY]).orderBy(*_preference(n))
-    return items.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).select(*READINGS_COLUMNS)
+    return items.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).select(*STORED_COLUMNS)
 
 
 def merge(stored: DataFrame, rows: DataFrame, order: str | Sequence[str] = "seq") -> DataFrame:
@@ -94,10 +94,11 @@ def identity_match(left: DataFrame, right: DataFrame) -> Column:
 
 def touched(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """Stored rows whose identity occurs among ``rows``; also restricted to the rows' UTC dates for pruning."""
+    stored, rows = with_other_dimensions(stored), with_other_dimensions(rows)
     keys = rows.select(*IDENTITY).withColumn("date", utc_date("time")).dropDuplicates()
     s = stored.withColumn("date", utc_date("time")) if "date" not in stored.columns else stored
     return s.join(keys, identity_match(s, keys) & (s["date"] == keys["date"]), "left_semi").select(
-        *READINGS_COLUMNS
+        *STORED_COLUMNS
     )
 
 
@@ -114,8 +115,8 @@ def outcomes(
     current = _stored_items(compact(touched(stored, rows)), len(orders)).select(
         "*", *[F.lit(None).cast(rows.schema[k].dataType).alias(k) for k in keep]
     )
-    incoming = rows.select(
-        *READINGS_COLUMNS, *[F.col(o).cast("long").alias(a) for o, a in zip(orders, ocols)], *keep
+    incoming = with_other_dimensions(rows).select(
+        *STORED_COLUMNS, *[F.col(o).cast("long").alias(a) for o, a in zip(orders, ocols)], *keep
     )
     items = current.unionByName(incoming)
     ident = [F.col(c) for c in IDENTITY]

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import DEFAULT_NOW, lookback
+from tidemark.functions.time import lookback
 from tidemark.operators import gapfill, rollup, series
 
 TWO_HOURS = dt.timedelta(hours=2)
@@ -26,7 +26,7 @@ PERCENTILE_FRACTIONS = (0.9, 0.95, 0.99)
 def recent_values(
     readings: DataFrame,
     *,
-    now: dt.datetime = DEFAULT_NOW,
+    now: dt.datetime | None = None,
     window: dt.timedelta = TWO_HOURS,
     measure: str | None = None,
     factory: str | None = None,
@@ -45,7 +45,7 @@ def recent_values(
 
 
 def binned_percentiles(
-    readings: DataFrame, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = TWO_HOURS,
+    readings: DataFrame, *, now: dt.datetime | None = None, window: dt.timedelta = TWO_HOURS,
     measure: str = "still_water", factory: str = "plant-hq-0001", width: dt.timedelta = dt.timedelta(seconds=15),
 ) -> DataFrame:
     """Mean and approximate p90, p95, p99 per epoch-aligned bin for one factory, rounded to 2 places."""
@@ -57,7 +57,7 @@ def binned_percentiles(
 
 
 def binned_percentiles_all(
-    readings: DataFrame, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = DAY,
+    readings: DataFrame, *, now: dt.datetime | None = None, window: dt.timedelta = DAY,
     width: dt.timedelta = dt.timedelta(seconds=15),
 ) -> DataFrame:
     """Mean and approximate percentiles per bin for every measure and source at once."""
@@ -70,7 +70,7 @@ def binned_percentiles_all(
 
 
 def above_fleet(
-    readings: DataFrame, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = TWO_HOURS,
+    readings: DataFrame, *, now: dt.datetime | None = None, window: dt.timedelta = TWO_HOURS,
     measure: str = "still_water", ratio: float = 1.1,
 ) -> DataFrame:
     """Sources whose mean is above ``ratio`` times the fleet mean over all rows; highest first."""
@@ -82,7 +82,7 @@ def above_fleet(
 
 
 def above_fleet_by_measure(
-    readings: DataFrame, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = DAY, ratio: float = 1.1,
+    readings: DataFrame, *, now: dt.datetime | None = None, window: dt.timedelta = DAY, ratio: float = 1.1,
 ) -> DataFrame:
     """``above_fleet`` for every measure, each against its own fleet mean."""
     df = recent_values(readings, now=now, window=window)
@@ -90,7 +90,7 @@ def above_fleet_by_measure(
 
 
 def fleet_factory_count(
-    readings: DataFrame, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = TWO_HOURS,
+    readings: DataFrame, *, now: dt.datetime | None = None, window: dt.timedelta = TWO_HOURS,
     measure: str = "still_water",
 ) -> DataFrame:
     """Distinct reporting factories and the fleet mean of one measure."""
@@ -101,22 +101,28 @@ def fleet_factory_count(
 
 
 def binned_avg(
-    readings: DataFrame, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = TWO_HOURS,
+    readings: DataFrame, *, now: dt.datetime | None = None, window: dt.timedelta = TWO_HOURS,
     measure: str = "still_water", factory: str = "plant-hq-0001", width: dt.timedelta = dt.timedelta(seconds=30),
 ) -> DataFrame:
-    """Mean per bin for one factory, rounded to 2 places: ``binned_timestamp, avg_<m>, factory``."""
+    """Mean per bin for one factory in time order, rounded to 2 places: ``binned_timestamp, avg_<m>, factory``."""
+    return _bin_means(readings, now, window, measure, factory, width).orderBy("binned_timestamp")
+
+
+def _bin_means(
+    readings: DataFrame, now: dt.datetime | None, window: dt.timedelta, measure: str, factory: str, width: dt.timedelta,
+) -> DataFrame:
     df = recent_values(readings, now=now, window=window, measure=measure, factory=factory)
     out = rollup.downsample(df, ("factory",), VALUE, width, stats=("avg",), suffix=f"_{measure}", round_to=2)
-    return out.select("binned_timestamp", f"avg_{measure}", "factory").orderBy("binned_timestamp")
+    return out.select("binned_timestamp", f"avg_{measure}", "factory")
 
 
 def filled_bins(
-    readings: DataFrame, method: str, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = TWO_HOURS,
+    readings: DataFrame, method: str, *, now: dt.datetime | None = None, window: dt.timedelta = TWO_HOURS,
     measure: str = "still_water", factory: str = "plant-hq-0001", width: dt.timedelta = dt.timedelta(seconds=30),
     step: dt.timedelta = dt.timedelta(seconds=15), fill_value: float = 10.0,
 ) -> DataFrame:
     """The rounded bin means of ``binned_avg`` filled onto a finer grid, rounded to 2 places."""
-    bins = binned_avg(readings, now=now, window=window, measure=measure, factory=factory, width=width)
+    bins = _bin_means(readings, now, window, measure, factory, width)
     filled = gapfill.fill(
         bins, ("factory",), f"avg_{measure}", step, method, fill_value=fill_value, time_col="binned_timestamp",
     )
@@ -126,7 +132,7 @@ def filled_bins(
 
 
 def interpolated_avg(
-    readings: DataFrame, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = TWO_HOURS,
+    readings: DataFrame, *, now: dt.datetime | None = None, window: dt.timedelta = TWO_HOURS,
     measure: str | None = "still_water", step: dt.timedelta = dt.timedelta(seconds=1),
     by_measure: bool = False, value_name: str | None = None,
 ) -> DataFrame:
@@ -143,7 +149,7 @@ def interpolated_avg(
 
 
 def grid_totals(
-    readings: DataFrame, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = TWO_HOURS,
+    readings: DataFrame, *, now: dt.datetime | None = None, window: dt.timedelta = TWO_HOURS,
     measure: str = "still_water", factory: str | None = None, step: dt.timedelta = dt.timedelta(seconds=10),
 ) -> DataFrame:
     """Per factory: grid points and sum of the linear fill of 2-place values on a ``step`` grid."""
@@ -152,7 +158,7 @@ def grid_totals(
 
 
 def above_threshold(
-    readings: DataFrame, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = TWO_HOURS,
+    readings: DataFrame, *, now: dt.datetime | None = None, window: dt.timedelta = TWO_HOURS,
     measure: str = "still_water", factory: str = "plant-hq-0001", step: dt.timedelta = dt.timedelta(seconds=10),
     threshold: float = 70.0,
 ) -> DataFrame:
@@ -165,7 +171,7 @@ def above_threshold(
 
 
 def threshold_fraction_all(
-    readings: DataFrame, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = TWO_HOURS,
+    readings: DataFrame, *, now: dt.datetime | None = None, window: dt.timedelta = TWO_HOURS,
     measure: str = "still_water", step: dt.timedelta = dt.timedelta(seconds=10), threshold: float = 70.0,
 ) -> DataFrame:
     """For every factory: grid points, points above a threshold and their fraction."""
@@ -174,7 +180,7 @@ def threshold_fraction_all(
 
 
 def below_threshold(
-    readings: DataFrame, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = TWO_HOURS,
+    readings: DataFrame, *, now: dt.datetime | None = None, window: dt.timedelta = TWO_HOURS,
     measure: str = "still_water", factory: str = "plant-hq-0001", step: dt.timedelta = dt.timedelta(seconds=10),
     threshold: float = 75.0, warm_up: dt.timedelta = dt.timedelta(minutes=1),
 ) -> DataFrame:
@@ -186,7 +192,7 @@ def below_threshold(
 
 
 def points_below_all(
-    readings: DataFrame, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = TWO_HOURS,
+    readings: DataFrame, *, now: dt.datetime | None = None, window: dt.timedelta = TWO_HOURS,
     measure: str = "still_water", step: dt.timedelta = dt.timedelta(seconds=10), threshold: float = 75.0,
     warm_up: dt.timedelta = dt.timedelta(minutes=1),
 ) -> DataFrame:
@@ -210,13 +216,13 @@ def series_avg(readings: DataFrame, *, factory: str | None = "plant-hq-0001", na
     return t.select(*cols)
 
 
-def recent_double_series(readings: DataFrame, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = DAY) -> DataFrame:
+def recent_double_series(readings: DataFrame, *, now: dt.datetime | None = None, window: dt.timedelta = DAY) -> DataFrame:
     """Rows of every recent double series (non-null factory and value)."""
     return recent_values(readings, now=now, window=window, require_factory=True)
 
 
 def fill_all_series(
-    readings: DataFrame, method: str, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = DAY,
+    readings: DataFrame, method: str, *, now: dt.datetime | None = None, window: dt.timedelta = DAY,
     step: dt.timedelta = dt.timedelta(seconds=15), fill_value: float = 10.0,
 ) -> DataFrame:
     """Every recent double series on its regular grid: ``factory, measure_name, time, value``."""
@@ -225,7 +231,7 @@ def fill_all_series(
 
 
 def time_grid_all_series(
-    readings: DataFrame, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = DAY,
+    readings: DataFrame, *, now: dt.datetime | None = None, window: dt.timedelta = DAY,
     step: dt.timedelta = dt.timedelta(seconds=15),
 ) -> DataFrame:
     """The grid times of every recent double series."""
@@ -233,7 +239,7 @@ def time_grid_all_series(
     return gapfill.time_grid(df, ("factory", "measure_name"), VALUE, step)
 
 
-def collect_recent_series(readings: DataFrame, *, now: dt.datetime = DEFAULT_NOW, window: dt.timedelta = DAY) -> DataFrame:
+def collect_recent_series(readings: DataFrame, *, now: dt.datetime | None = None, window: dt.timedelta = DAY) -> DataFrame:
     """Each recent double series as one array of ``(time, value)`` sorted by time, then value."""
     df = recent_double_series(readings, now=now, window=window)
     return series.collect_series(df, ("factory", "measure_name"), VALUE)

@@ -32,7 +32,7 @@ class ReplayResult:
 
     def table_after(self, step: int) -> DataFrame:
         """The table after the request whose first seq is ``step``."""
-        base = self.spark.read.parquet(self.base_path).select(*READINGS_COLUMNS)
+        base = tables.read_stored(self.spark, self.base_path)
         changes = self.spark.read.parquet(self.changes_path).filter(F.col("step") <= step)
         return U.merge(base, changes, tables.REQUEST_ORDER)
 
@@ -46,23 +46,23 @@ class ReplayResult:
 def replay_requests(spark: SparkSession, base_path: str, requests: DataFrame, work: str) -> ReplayResult:
     """Apply write requests one request at a time (in effect) to the table at ``base_path``."""
     order = tables.REQUEST_ORDER
-    stored = spark.read.parquet(base_path)
+    stored = tables.read_stored(spark, base_path)
     rows = tables.valid_rows(requests, order)
     result = ReplayResult(spark, base_path, f"{work}/changes", f"{work}/step_rejections", f"{work}/final")
 
-    rejected = tables.request_rejections(stored.select(*READINGS_COLUMNS, "date"), requests, order)
+    rejected = tables.request_rejections(stored, requests, order)
     first = requests.groupBy("request_id").agg(F.min("seq").alias("step"))
     rejected.join(first, "request_id").sortWithinPartitions("step").write.mode("errorifexists").parquet(
         result.rejections_path
     )
 
-    outcome = U.outcomes(stored.select(*READINGS_COLUMNS, "date"), rows, order, keep=("seq",))
+    outcome = U.outcomes(stored, rows, order, keep=("seq",))
     accepted = rows.join(outcome.filter(F.col("outcome").isin("inserted", "replaced")).select("seq"), "seq")
     accepted.withColumn("step", F.col("request_first_seq")).sortWithinPartitions("step").write.mode(
         "errorifexists"
     ).parquet(result.changes_path)
 
     changes = spark.read.parquet(result.changes_path)
-    final = U.merge(stored.select(*READINGS_COLUMNS), changes, order)
+    final = U.merge(stored, changes, order)
     tables.write_by_date(final, result.final_path)
     return result

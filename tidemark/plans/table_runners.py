@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.render import render_rows
-from tidemark.functions.time import DEFAULT_NOW, time_between
+from tidemark.functions.time import time_between
 from tidemark.operators import upsert as U
 from tidemark.plans import analyses as A
 from tidemark.plans import tables
+from tidemark.plans.runners import REPORT_TIME
 from tidemark.session import ensure_utc, new_work_dir
 from tidemark.sources import export as X
 from tidemark.sources import narrow_csv, wide_csv
@@ -59,13 +60,13 @@ def run_narrow_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest narrow CSV lines into a date-partitioned table; the stored rows read back."""
     work = new_work_dir(spark, "narrow-ingest")
     report = tables.ingest_narrow(spark, _lines(spark, base_dir, "narrow_lines"), f"{work}/readings",
-                                  f"{work}/rejections")
+                                  f"{work}/rejections", REPORT_TIME)
     return tables.read_table(spark, report.table_path, NARROW_OUTPUT)
 
 
 def run_narrow_csv_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every narrow line the ingest refuses, with the reason."""
-    return narrow_csv.rejected_lines(narrow_csv.parse_narrow(_lines(spark, base_dir, "narrow_lines")))
+    return narrow_csv.rejected_lines(narrow_csv.parse_narrow(_lines(spark, base_dir, "narrow_lines"), REPORT_TIME))
 
 
 def run_cast_measures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,20 +76,20 @@ def run_cast_measures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_stamp_ordinal_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Synthetic record time of every narrow and wide line."""
-    return stamp_sources(_lines(spark, base_dir, "narrow_lines"), _lines(spark, base_dir, "wide_lines"))
+    return stamp_sources(_lines(spark, base_dir, "narrow_lines"), _lines(spark, base_dir, "wide_lines"), REPORT_TIME)
 
 
 def run_wide_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest wide CSV lines into a date-partitioned table of metrics records; read back."""
     work = new_work_dir(spark, "wide-ingest")
     report = tables.ingest_wide(spark, _lines(spark, base_dir, "wide_lines"), f"{work}/metrics",
-                                f"{work}/rejections")
+                                f"{work}/rejections", REPORT_TIME)
     return tables.read_table(spark, report.table_path, ("file_name", "line_no", *WIDE_RECORD))
 
 
 def run_wide_csv_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every wide data line the ingest refuses, with the reason."""
-    return wide_csv.rejected_lines(wide_csv.parse_wide(_lines(spark, base_dir, "wide_lines")))
+    return wide_csv.rejected_lines(wide_csv.parse_wide(_lines(spark, base_dir, "wide_lines"), REPORT_TIME))
 
 
 def run_ingest_file_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,8 +98,8 @@ def run_ingest_file_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     wide = _lines(spark, base_dir, "wide_lines")
     parts = []
     for source, lines, parsed in (
-        ("narrow", narrow, narrow_csv.parse_narrow(narrow)),
-        ("wide", wide, wide_csv.parse_wide(wide)),
+        ("narrow", narrow, narrow_csv.parse_narrow(narrow, REPORT_TIME)),
+        ("wide", wide, wide_csv.parse_wide(wide, REPORT_TIME)),
     ):
         parts.append(wide_csv.file_counts(lines, parsed).select(F.lit(source).alias("source"), "*"))
     return parts[0].unionByName(parts[1])
@@ -118,7 +119,7 @@ def run_ingest_then_binned_percentiles(spark: SparkSession, base_dir: str) -> Da
     """The create run: ingest narrow lines into a fresh table, then the binned percentiles on it."""
     work = new_work_dir(spark, "create-run")
     report = tables.ingest_narrow(spark, _lines(spark, base_dir, "narrow_lines"), f"{work}/readings",
-                                  f"{work}/rejections", mode="overwrite")
+                                  f"{work}/rejections", REPORT_TIME, mode="overwrite")
     return A.binned_percentiles(tables.read_table(spark, report.table_path))
 
 
@@ -127,9 +128,9 @@ def run_narrow_ingest_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "narrow-resume")
     lines = _lines(spark, base_dir, "narrow_lines")
     paths = (f"{work}/readings", f"{work}/rejections", f"{work}/progress")
-    tables.ingest_narrow_resumable(spark, lines, *paths, max_units=1)
-    tables.ingest_narrow_resumable(spark, lines, *paths)
-    tables.ingest_narrow_resumable(spark, lines, *paths)
+    tables.ingest_narrow_resumable(spark, lines, *paths, REPORT_TIME, max_units=1)
+    tables.ingest_narrow_resumable(spark, lines, *paths, REPORT_TIME)
+    tables.ingest_narrow_resumable(spark, lines, *paths, REPORT_TIME)
     return spark.read.schema(
         "file_name string, line_no bigint, region string, province string, factory string, measure_name string, "
         "time timestamp, measure_value_double double, measure_value_varchar string, measure_value_bigint bigint, "
@@ -158,7 +159,7 @@ def run_widen_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_compact_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current row per record identity."""
-    return U.compact(_readings(spark, base_dir))
+    return U.compact(_readings(spark, base_dir)).select(*READINGS_COLUMNS)
 
 
 def run_upsert_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,14 +206,14 @@ def run_upsert_replay_by_request(spark: SparkSession, base_dir: str) -> DataFram
 
 def run_retention_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per UTC date and retention tier."""
-    return tables.tier_counts(_readings(spark, base_dir))
+    return tables.tier_counts(_readings(spark, base_dir), REPORT_TIME)
 
 
 def run_retention_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings stored as a catalog table, then swept of rows older than seven days."""
     name = f"readings_{uuid.uuid4().hex[:12]}"
     tables.create_managed_table(spark, _readings(spark, base_dir), name)
-    tables.sweep_table(spark, name, DEFAULT_NOW)
+    tables.sweep_table(spark, name, REPORT_TIME)
     return spark.table(name).select(*READINGS_COLUMNS)
 
 
@@ -220,7 +221,7 @@ def run_retention_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _recent(spark: SparkSession, base_dir: str, end_days: int = 0, days: int = 2) -> DataFrame:
-    end = DEFAULT_NOW - dt.timedelta(days=end_days)
+    end = REPORT_TIME - dt.timedelta(days=end_days)
     return time_between(_readings(spark, base_dir), end - dt.timedelta(days=days), end)
 
 
@@ -285,9 +286,9 @@ def run_wide_ingest_then_export(spark: SparkSession, base_dir: str) -> DataFrame
     """The unload run: wide lines into a metrics table, its last two days exported and read back."""
     work = new_work_dir(spark, "unload-run")
     report = tables.ingest_wide(spark, _lines(spark, base_dir, "wide_lines"), f"{work}/metrics",
-                                f"{work}/rejections")
+                                f"{work}/rejections", REPORT_TIME)
     table = tables.read_table(spark, report.table_path, WIDE_RECORD)
-    recent = time_between(table, DEFAULT_NOW - EXPORT_WINDOW, DEFAULT_NOW)
+    recent = time_between(table, REPORT_TIME - EXPORT_WINDOW, REPORT_TIME)
     info = X.export(recent, f"{work}/export")
     return X.read_export(spark, info.dest, WIDE_RECORD)
 
@@ -303,6 +304,6 @@ def run_render_rows_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_render_series_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """The threshold query's rows, series included, rendered as text lines and written."""
     work = new_work_dir(spark, "render-series")
-    text = render_rows(A.above_threshold(_readings(spark, base_dir)))
+    text = render_rows(A.above_threshold(_readings(spark, base_dir), now=REPORT_TIME))
     text.write.mode("errorifexists").text(f"{work}/rows")
     return text

@@ -10,19 +10,19 @@ folder under the shared checkpoint root, then swapped in.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.functions.time import DEFAULT_NOW, MICROS_PER_DAY, to_micros, ts, utc_date
+from tidemark.functions.time import MICROS_PER_DAY, moment, to_micros, ts, utc_date
 from tidemark.operators import upsert as U
 from tidemark.session import new_work_dir
 from tidemark.sources import narrow_csv, wide_csv
 from tidemark.sources import write_requests as W
-from tidemark.sources.readings import READINGS_COLUMNS
+from tidemark.sources.readings import STORED_COLUMNS, STORED_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -63,8 +63,9 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = N
     return df.select(*columns) if columns else df
 
 
-def _write_plain(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).parquet(path)
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A measurement table with all stored columns and ``date``; a column that a file lacks reads as null."""
+    return spark.read.schema(T.StructType([*STORED_SCHEMA.fields, T.StructField("date", T.DateType())])).parquet(path)
 
 
 def _count(spark: SparkSession, path: str) -> int:
@@ -76,7 +77,7 @@ def _count(spark: SparkSession, path: str) -> int:
 
 
 def ingest_narrow(
-    spark: SparkSession, lines: DataFrame, table_path: str, rejections_path: str, now: dt.datetime = DEFAULT_NOW,
+    spark: SparkSession, lines: DataFrame, table_path: str, rejections_path: str, now: dt.datetime | None = None,
     mode: str = "errorifexists",
 ) -> IngestReport:
     """Load narrow CSV lines: accepted rows to a date-partitioned table, refused lines with reasons aside.
@@ -94,7 +95,7 @@ def ingest_narrow(
 
 
 def ingest_wide(
-    spark: SparkSession, lines: DataFrame, table_path: str, rejections_path: str, now: dt.datetime = DEFAULT_NOW
+    spark: SparkSession, lines: DataFrame, table_path: str, rejections_path: str, now: dt.datetime | None = None
 ) -> IngestReport:
     """Load multi-measure CSV lines into a date-partitioned table of ``metrics`` records."""
     parsed = wide_csv.parse_wide(lines, now)
@@ -109,7 +110,7 @@ def ingest_narrow_resumable(
     table_path: str,
     rejections_path: str,
     progress_path: str,
-    now: dt.datetime = DEFAULT_NOW,
+    now: dt.datetime,
     files_per_unit: int = 4,
     max_units: int | None = None,
 ) -> int:
@@ -119,7 +120,7 @@ def ingest_narrow_resumable(
     dynamic overwrite, so repeating a unit replaces exactly its own output.
     A unit is recorded in ``progress_path`` only after its writes commit; a
     restart skips recorded files, and a run with nothing left changes
-    nothing. ``max_units`` stops after that many units (a planned stop).
+    nothing. A restart must be given the same ``now``. ``max_units`` stops after that many units (a planned stop).
     Returns the number of units processed in this call.
     """
     done: set[str] = set()
@@ -197,7 +198,7 @@ def _with_request_order(rows: DataFrame, order: str | Sequence[str], requests: D
 
 def append_records(spark: SparkSession, table_path: str, requests: DataFrame) -> int:
     """Append every valid record to the table without identity checks; returns the number appended."""
-    rows = valid_rows(requests).select(*READINGS_COLUMNS)
+    rows = valid_rows(requests).select(*STORED_COLUMNS)
     before = _count(spark, table_path)
     write_by_date(rows, table_path, "append")
     return _count(spark, table_path) - before
@@ -212,7 +213,7 @@ def changed_dates(before: DataFrame, after: DataFrame) -> list:
     """Dates on which two versions of the same partitions hold different rows, by row counts and summed row hashes."""
 
     def marks(rows: DataFrame, name: str) -> DataFrame:
-        row_hash = F.xxhash64(*READINGS_COLUMNS).cast("decimal(20,0)")
+        row_hash = F.xxhash64(*STORED_COLUMNS).cast("decimal(20,0)")
         return rows.groupBy("date").agg(F.struct(F.count(F.lit(1)), F.sum(row_hash)).alias(name))
 
     both = marks(before, "old").join(marks(after, "new"), "date", "full")
@@ -231,33 +232,34 @@ def upsert_table(
 ) -> None:
     """Merge write requests into a date-partitioned table by version.
 
-    Rejections (validation failures, stale and conflicting versions) are
-    written first. A record and every stored row of its identity share a UTC
-    date, so only the dates the records touch are read (a filter on the
-    partition column, pruned at planning time) and merged with the records in
-    a staging folder; of these, only the dates that differ are rewritten.
-    Replaying the same requests leaves the table as it is. With
-    ``replay_safe`` the rejections and the staging folder are overwritten, so
-    a batch processed again after a failure writes the same output once.
+    A record and every stored row of its identity share a UTC date, so only
+    the dates the records touch are read (a filter on the partition column,
+    pruned at planning time). Rejections (validation failures, stale and
+    conflicting versions) and the merged dates are written aside first; then
+    the dates that differ are swapped in. Replaying the same requests leaves
+    the table as it is.
+
+    With ``replay_safe`` and a ``staging`` folder of its own, a batch can be
+    processed again after a stop at any point: before the staging was complete
+    everything is done anew, afterwards only the swap is repeated. The
+    outcome is never judged against a table that holds the batch already.
     """
-    mode = "overwrite" if replay_safe else "errorifexists"
-    rows = valid_rows(requests, order).cache()
-    try:
-        dates = touched_dates(rows)
-        stored = spark.read.parquet(table_path).filter(F.col("date").isin(dates))
-        request_rejections(stored.select(*READINGS_COLUMNS, "date"), requests, order).write.mode(mode).parquet(
-            rejections_path
-        )
-        if not dates:
-            return
-        merged = U.merge(stored.select(*READINGS_COLUMNS), rows, order)
-        staged = f"{staging or new_work_dir(spark, 'upsert-staging')}/table"
-        write_by_date(merged, staged, mode)
-        changed = changed_dates(stored, spark.read.parquet(staged))
-        if changed:
-            write_by_date(spark.read.parquet(staged).filter(F.col("date").isin(changed)), table_path, "overwrite")
-    finally:
-        rows.unpersist()
+    staged = f"{staging or new_work_dir(spark, 'upsert-staging')}/table"
+    # Spark adds this file when a write is complete; the merged dates are the last thing staged.
+    if not _exists(spark, f"{staged}/_SUCCESS"):
+        mode = "overwrite" if replay_safe else "errorifexists"
+        rows = valid_rows(requests, order).cache()
+        try:
+            stored = read_stored(spark, table_path).filter(F.col("date").isin(touched_dates(rows)))
+            request_rejections(stored, requests, order).write.mode(mode).parquet(rejections_path)
+            write_by_date(U.merge(stored, rows, order), staged, mode, whole=True)
+        finally:
+            rows.unpersist()
+    merged = read_stored(spark, staged)
+    dates = [row.date for row in merged.select("date").distinct().collect()]
+    changed = changed_dates(read_stored(spark, table_path).filter(F.col("date").isin(dates)), merged) if dates else []
+    if changed:
+        write_by_date(merged.filter(F.col("date").isin(changed)), table_path, "overwrite")
 
 
 # --- Retention ----------------------------------------------------------------------------------------------------
@@ -266,9 +268,9 @@ HOT = dt.timedelta(hours=24)
 COLD = dt.timedelta(days=7)
 
 
-def retention_tier(now: dt.datetime = DEFAULT_NOW, hot: dt.timedelta = HOT, cold: dt.timedelta = COLD):
+def retention_tier(now: dt.datetime | None = None, hot: dt.timedelta = HOT, cold: dt.timedelta = COLD):
     """``hot`` when age (now - time) is at most ``hot``, ``cold`` up to ``cold``, else ``expired``."""
-    age = F.lit(to_micros(now)) - F.unix_micros(F.col("time"))
+    age = F.lit(to_micros(moment(now))) - F.unix_micros(F.col("time"))
     return (
         F.when(age <= F.lit(to_micros(hot)), F.lit("hot"))
         .when(age <= F.lit(to_micros(cold)), F.lit("cold"))
@@ -276,16 +278,16 @@ def retention_tier(now: dt.datetime = DEFAULT_NOW, hot: dt.timedelta = HOT, cold
     )
 
 
-def tier_counts(df: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+def tier_counts(df: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Rows per UTC date and retention tier."""
     return df.groupBy(utc_date("time").alias("date"), retention_tier(now).alias("tier")).agg(
         F.count(F.lit(1)).alias("rows")
     )
 
 
-def not_expired(df: DataFrame, now: dt.datetime = DEFAULT_NOW, keep: dt.timedelta = COLD) -> DataFrame:
+def not_expired(df: DataFrame, now: dt.datetime | None = None, keep: dt.timedelta = COLD) -> DataFrame:
     """Rows whose age is at most ``keep`` (future rows included)."""
-    return df.filter(F.col("time") >= ts(to_micros(now) - to_micros(keep)))
+    return df.filter(F.col("time") >= ts(to_micros(moment(now)) - to_micros(keep)))
 
 
 def create_managed_table(spark: SparkSession, df: DataFrame, name: str) -> None:
@@ -295,13 +297,14 @@ def create_managed_table(spark: SparkSession, df: DataFrame, name: str) -> None:
     ).saveAsTable(name)
 
 
-def sweep_table(spark: SparkSession, name: str, now: dt.datetime = DEFAULT_NOW, keep: dt.timedelta = COLD) -> None:
+def sweep_table(spark: SparkSession, name: str, now: dt.datetime | None = None, keep: dt.timedelta = COLD) -> None:
     """Apply retention to a date-partitioned catalog table.
 
     Dates that are wholly expired are dropped with ``ALTER TABLE ... DROP
     PARTITION``; the one date that is partly expired is rewritten with
     ``INSERT OVERWRITE``; younger dates are not touched.
     """
+    now = moment(now)
     cutoff_us = to_micros(now) - to_micros(keep)
     cutoff_date = dt.date(1970, 1, 1) + dt.timedelta(days=cutoff_us // MICROS_PER_DAY)
     # Partition names come from the catalog, not from a scan.
@@ -313,13 +316,12 @@ def sweep_table(spark: SparkSession, name: str, now: dt.datetime = DEFAULT_NOW,
     boundary = table.where(F.col("date") == F.lit(cutoff_date))
     if boundary.filter(F.col("time") < ts(cutoff_us)).limit(1).count() == 0:
         return
-    kept = not_expired(boundary, now, keep).select(*READINGS_COLUMNS, "date")
-    staging = f"{name}_sweep_{uuid.uuid4().hex[:8]}"
-    kept.write.mode("errorifexists").format("parquet").saveAsTable(staging)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    if spark.table(staging).limit(1).count():
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (date) SELECT * FROM {staging}")
-    else:
+    kept = not_expired(boundary, now, keep)
+    staged = f"{new_work_dir(spark, 'sweep')}/rows"
+    kept.write.parquet(staged)
+    fresh = spark.read.schema(kept.schema).parquet(staged)
+    if fresh.isEmpty():
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (date = DATE'{cutoff_date.isoformat()}')")
-    spark.sql(f"DROP TABLE {staging}")
-
+    else:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        fresh.write.insertInto(name, overwrite=True)

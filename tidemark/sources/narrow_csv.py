@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import DEFAULT_NOW, ordinal_time
+from tidemark.functions.time import ordinal_time
 from tidemark.functions.values import VALUE_SLOTS, VALUE_TYPES, typed_slots, value_converts
-from tidemark.sources.readings import DIMENSIONS
+from tidemark.sources.readings import DIMENSIONS, OTHER_DIMENSIONS, other_dimensions
 
 # Fields of a narrow line: name/value pairs at 0-5, then measure, value, type.
 NARROW_FIELDS = 9
@@ -66,7 +66,7 @@ def dimension_value(fields: Column, name: str) -> Column:
 
 
 def parse_narrow(
-    lines: DataFrame, now: dt.datetime = DEFAULT_NOW, dimensions: Sequence[str] = DIMENSIONS
+    lines: DataFrame, now: dt.datetime | None = None, dimensions: Sequence[str] = DIMENSIONS
 ) -> DataFrame:
     """Every line with its reason (null when accepted) and, for accepted lines, its typed row.
 
@@ -76,10 +76,12 @@ def parse_narrow(
     staged = lines.select("file_name", "line_no", fields.alias("_f"))
     f = F.col("_f")
     reason = rejection_reason(f)
+    pairs = F.array(*[F.struct(_field(f, i).alias("name"), _field(f, i + 1).alias("value")) for i in (0, 2, 4)])
     return staged.select(
         "file_name",
         "line_no",
         *[dimension_value(f, d).alias(d) for d in dimensions],
+        other_dimensions(pairs).alias(OTHER_DIMENSIONS),
         _field(f, 6).alias("measure_name"),
         ordinal_time(F.col("line_no"), now).alias("time"),
         *typed_slots(_field(f, 7), _field(f, 8)),
@@ -91,7 +93,7 @@ def parse_narrow(
 def accepted_rows(parsed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Accepted lines as measurement rows."""
     return parsed.filter(F.col("reason").isNull()).select(
-        "file_name", "line_no", *dimensions, "measure_name", "time", *SLOT_COLUMNS
+        "file_name", "line_no", *dimensions, "measure_name", "time", *SLOT_COLUMNS, OTHER_DIMENSIONS
     )
 
 

@@ -6,7 +6,8 @@ event time, a version and one typed value slot per value type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DIMENSIONS = ("region", "province", "factory")
@@ -28,8 +29,27 @@ READINGS_SCHEMA = T.StructType(
 
 READINGS_COLUMNS = tuple(f.name for f in READINGS_SCHEMA.fields)
 
-# Identity of a stored record: its dimensions, measure and time.
-IDENTITY = ("region", "province", "factory", "measure_name", "time")
+# Dimensions beyond the usual three are stored as name/value pairs sorted by name, or null if a record has none.
+OTHER_DIMENSIONS = "other_dimensions"
+_PAIR = T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])
+STORED_SCHEMA = T.StructType([*READINGS_SCHEMA.fields, T.StructField(OTHER_DIMENSIONS, T.ArrayType(_PAIR))])
+STORED_COLUMNS = tuple(f.name for f in STORED_SCHEMA.fields)
+
+# Identity of a stored record: all its dimensions, measure and time.
+IDENTITY = ("region", "province", "factory", OTHER_DIMENSIONS, "measure_name", "time")
+
+
+def with_other_dimensions(df: DataFrame) -> DataFrame:
+    """Rows with ``other_dimensions``, null where the frame does not have the column."""
+    if OTHER_DIMENSIONS in df.columns:
+        return df
+    return df.withColumn(OTHER_DIMENSIONS, F.lit(None).cast(STORED_SCHEMA[OTHER_DIMENSIONS].dataType))
+
+
+def other_dimensions(pairs: Column) -> Column:
+    """The name/value pairs that have no column of their own, sorted by name."""
+    others = F.array_sort(F.filter(pairs, lambda p: F.coalesce(~p["name"].isin(*DIMENSIONS), F.lit(True))))
+    return F.when(F.size(others) > 0, others)
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import DEFAULT_NOW, ordinal_time
+from tidemark.functions.time import ordinal_time
 from tidemark.functions.values import parse_double
 
 WIDE_FIELDS = 11
@@ -67,7 +67,7 @@ def _split_header(text: str) -> list[str]:
     return next(csv.reader([text]))
 
 
-def parse_wide(lines: DataFrame, now: dt.datetime = DEFAULT_NOW, names: list[str] | None = None) -> DataFrame:
+def parse_wide(lines: DataFrame, now: dt.datetime | None = None, names: list[str] | None = None) -> DataFrame:
     """Every data line (not header, not blank) with its reason (null when accepted) and typed record.
 
     Output: ``file_name, line_no, <6 dimensions>, measure_name, time, <3 text measures>, <number>, reason``. Columns

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import DEFAULT_NOW, bin_time, utc_date, utc_hour
+from tidemark.functions.time import bin_time, utc_date, utc_hour
 from tidemark.operators import gapfill
 from tidemark.operators.rollup import PERCENTILE_ACCURACY
 from tidemark.plans import analyses as A
@@ -138,7 +138,7 @@ def _bucket(cols: Sequence[str]) -> Column:
 
 
 def start_fill_linear(
-    source: DataFrame, points_path: str, table_path: str, checkpoint: str, *, now: dt.datetime = DEFAULT_NOW,
+    source: DataFrame, points_path: str, table_path: str, checkpoint: str, *, now: dt.datetime | None = None,
     window: dt.timedelta = dt.timedelta(hours=24), step: dt.timedelta = dt.timedelta(seconds=15),
 ):
     """Keep the linear gap fill of every recent double series up to date as points arrive.
@@ -177,7 +177,7 @@ def read_fill(spark: SparkSession, table_path: str) -> DataFrame:
 
 def start_narrow_ingest(
     spark: SparkSession, folder: str, table_path: str, rejections_path: str, checkpoint: str,
-    now: dt.datetime = DEFAULT_NOW, max_files_per_trigger: int = 1,
+    now: dt.datetime | None = None, max_files_per_trigger: int = 1,
 ):
     """Ingest narrow line files arriving in ``folder``: accepted rows and rejections, each exactly once.
 
