@@ -112,3 +112,34 @@ def test_batches_and_repeats_give_the_same_table(spark, base, expected):
     for i, part in enumerate((requests.filter(F.col("seq") <= cut), requests.filter(F.col("seq") > cut), requests)):
         tables.upsert_table(spark, path, part, f"{work}/rejections-{i}")
     assert as_sorted(tables.read_table(spark, path, READINGS_COLUMNS).collect()) == expected[0]
+
+
+def test_history_holds_every_state(spark, base, expected):
+    history = J.run_upsert_row_history(spark, base).cache()
+    assert as_sorted(history.filter("to_seq is null").collect()) == expected[0]
+    assert as_sorted(history.filter("from_seq is null").collect()) == as_sorted(J.run_compact_readings(spark, base).collect())
+    requests = load_table(spark, base, "write_requests")
+    cut = int(requests.approxQuantile("seq", [0.4], 0.0)[0])
+    then = history.filter(f"(from_seq is null or from_seq <= {cut}) and (to_seq is null or to_seq > {cut})")
+    merged = U.merge(load_readings(spark, base), tables.valid_rows(requests.filter(F.col("seq") <= cut)))
+    assert as_sorted(then.collect()) == as_sorted(merged.collect())
+
+
+def test_a_busy_identity_is_judged_in_runs(spark, base):
+    rows = tables.valid_rows(load_table(spark, base, "counter_updates")).cache()
+    nothing = rows.limit(0)
+    table, fates = {}, {}
+    version = READINGS_COLUMNS.index("version")
+    for row in sorted(rows.collect(), key=lambda r: r.seq):
+        new = plain(row)
+        key = (key_of(new), str(row.other_dimensions))
+        old, counts = table.get(key), fates.setdefault(key, [0, 0, 0, 0])
+        if old is None or new[version] > old[version]:
+            table[key], fate = new, 0
+        else:
+            fate = 2 if new[version] < old[version] else 1 if slots_of(new) == slots_of(old) else 3
+        counts[fate] += 1
+    got = {(key_of(plain(r)), str(r.other_dimensions)): (plain(r), [r.accepted, r.unchanged, r.stale, r.conflicting]) for r in U.fates(nothing, rows).collect()}
+    assert got == {key: (table[key], fates[key]) for key in table}
+    short, long = (U.outcomes(nothing, rows, run_length=n).select("seq", "outcome", "existing_version") for n in (7, 10**9))
+    assert short.exceptAll(long).isEmpty() and short.count() == rows.count()

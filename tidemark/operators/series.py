@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import to_micros, ts
+from tidemark.functions.time import MICROS_PER_SECOND, bin_time, moment, to_micros, ts
 from tidemark.operators.gapfill import DEFAULT_CHUNK, expand_grid, linear_value, segments, series_points
+from tidemark.operators.upsert import SLOTS
 
 
 def collect_series(df: DataFrame, keys: Sequence[str], value: str, *, time_col: str = "time") -> DataFrame:
@@ -92,3 +93,38 @@ def points_below_series(
     point = F.struct(ts(F.col("_gt")).alias("time"), F.col("_val").alias("value"))
     return grid.groupBy(*keys).agg(F.array_sort(F.collect_list(F.when(keep, point))).alias(series_name))
 
+
+def _with_values(readings: DataFrame) -> DataFrame:
+    return readings.filter(F.coalesce(*[F.col(slot).cast("string") for slot in SLOTS]).isNotNull())
+
+
+def outages(readings: DataFrame, longest: dt.timedelta = dt.timedelta(hours=2)) -> DataFrame:
+    """Stretches of more than ``longest`` without a reading, between two readings of a series.
+
+    ``factory, measure_name, gap_start, gap_end, gap_seconds``. Rows without a factory or a value do not count. Two
+    readings in one stretch of time of that length cannot be an outage apart, so only the first and last reading of
+    each stretch are compared, however busy a series is.
+    """
+    keys = ("factory", "measure_name")
+    stretches = _with_values(readings).filter(F.col("factory").isNotNull()).groupBy(
+        *keys, bin_time("time", longest).alias("stretch")
+    ).agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    before = F.lag("last").over(Window.partitionBy(*keys).orderBy("stretch"))
+    length = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    return stretches.select(*keys, before.alias("gap_start"), F.col("first").alias("gap_end")).filter(
+        length > to_micros(longest)
+    ).withColumn("gap_seconds", length / MICROS_PER_SECOND)
+
+
+def silent_series(
+    readings: DataFrame, silence: dt.timedelta = dt.timedelta(hours=2), now: dt.datetime | None = None
+) -> DataFrame:
+    """Series whose latest reading is at least ``silence`` old, with the whole hours since then.
+
+    Readings later than ``now`` make a series not silent; rows without a value do not count.
+    """
+    latest = _with_values(readings).groupBy("factory", "measure_name").agg(F.max("time").alias("latest"))
+    age = F.lit(to_micros(moment(now))) - F.unix_micros("latest")
+    return latest.filter(age >= to_micros(silence)).select(
+        "factory", "measure_name", F.floor(age / (3600 * MICROS_PER_SECOND)).cast("long").alias("hours_silent")
+    )

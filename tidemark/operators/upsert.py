@@ -30,6 +30,7 @@ from tidemark.functions.time import utc_date
 from tidemark.sources.readings import IDENTITY, STORED_COLUMNS, with_other_dimensions
 
 SLOTS = ("measure_value_double", "measure_value_bigint", "measure_value_varchar", "measure_value_boolean")
+INSERTED, REPLACED, UNCHANGED = "inserted", "replaced", "unchanged"
 STALE = "stale_version"
 CONFLICT = "version_conflict"
 
@@ -102,42 +103,79 @@ def touched(stored: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+# An identity's records are judged in runs of so many arrival positions, so that no task sorts all of a busy identity.
+RUN_LENGTH = 50_000
+
+
 def outcomes(
-    stored: DataFrame, rows: DataFrame, order: str | Sequence[str] = "seq", keep: Sequence[str] = ("seq", "request_id")
+    stored: DataFrame, rows: DataFrame, order: str | Sequence[str] = "seq", keep: Sequence[str] = ("seq", "request_id"),
+    run_length: int = RUN_LENGTH,
 ) -> DataFrame:
     """Each incoming row's outcome in arrival order.
 
-    Output: ``keep..., outcome, existing_version`` where outcome is
+    Output: identity columns, ``keep..., outcome, existing_version`` where outcome is
     ``inserted``, ``replaced``, ``unchanged``, ``version_conflict`` or ``stale_version``.
+
+    What a run of records leaves behind is one current row. Each later run of
+    the identity starts from the best of these, as if it were the stored row.
     """
     orders = _orders(order)
     ocols = _order_cols(len(orders))
-    current = _stored_items(compact(touched(stored, rows)), len(orders)).select(
-        "*", *[F.lit(None).cast(rows.schema[k].dataType).alias(k) for k in keep]
-    )
+    payload = F.struct(*[F.col(s) for s in SLOTS])
+    run = F.floor(F.col(ocols[0]) / run_length)
     incoming = with_other_dimensions(rows).select(
         *STORED_COLUMNS, *[F.col(o).cast("long").alias(a) for o, a in zip(orders, ocols)], *keep
+    ).withColumn("_run", run)
+    current = _stored_items(compact(touched(stored, rows)), len(orders)).withColumn("_run", run)
+
+    # The current row after a run has its highest version and, of the rows with that version, came first.
+    best = F.max(F.struct("version", *[(-F.col(o)).alias(o) for o in ocols], payload.alias("payload")))
+    ends = current.select(*STORED_COLUMNS, *ocols, "_run").unionByName(incoming.select(*STORED_COLUMNS, *ocols, "_run"))
+    ends = ends.groupBy(*IDENTITY, "_run").agg(best.alias("_best"))
+    earlier = Window.partitionBy(*IDENTITY).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ends.withColumn("_best", F.max("_best").over(earlier)).filter("_best is not null").select(
+        *IDENTITY, "_run", "_best.version", "_best.payload.*", *[F.lit(None).cast("long").alias(o) for o in ocols],
+        *[F.lit(None).cast(rows.schema[k].dataType).alias(k) for k in keep],
     )
-    items = current.unionByName(incoming)
-    ident = [F.col(c) for c in IDENTITY]
-    before = Window.partitionBy(*ident).orderBy(*ocols).rowsBetween(Window.unboundedPreceding, -1)
-    payload = F.struct(*[F.col(s) for s in SLOTS])
-    items = items.withColumn("_prev_max", F.max("version").over(before))
-    items = items.withColumn(
-        "_raises", F.col("_prev_max").isNull() | (F.col("version") > F.col("_prev_max"))
-    )
-    items = items.withColumn(
-        "_cur", F.last(F.when(F.col("_raises"), payload), ignorenulls=True).over(before)
+
+    before = Window.partitionBy(*IDENTITY, "_run").orderBy(*[F.col(o).asc_nulls_first() for o in ocols]).rowsBetween(
+        Window.unboundedPreceding, -1
     )
+    items = incoming.unionByName(starts).withColumn("_prev_max", F.max("version").over(before))
+    items = items.withColumn("_raises", F.col("_prev_max").isNull() | (F.col("version") > F.col("_prev_max")))
+    items = items.withColumn("_cur", F.last(F.when(F.col("_raises"), payload), ignorenulls=True).over(before))
     prev, v = F.col("_prev_max"), F.col("version")
     outcome = (
-        F.when(prev.isNull(), F.lit("inserted"))
-        .when(v > prev, F.lit("replaced"))
-        .when((v == prev) & F.col("_cur").eqNullSafe(payload), F.lit("unchanged"))
+        F.when(prev.isNull(), F.lit(INSERTED))
+        .when(v > prev, F.lit(REPLACED))
+        .when((v == prev) & F.col("_cur").eqNullSafe(payload), F.lit(UNCHANGED))
         .when(v == prev, F.lit(CONFLICT))
         .otherwise(F.lit(STALE))
     )
-    return items.filter(F.col(ocols[0]) != STORED_ORDER).select(
-        *keep, outcome.alias("outcome"),
-        F.when(outcome.isin(CONFLICT, STALE), prev).alias("existing_version"),
+    return items.filter(F.col(ocols[0]).isNotNull()).select(
+        *IDENTITY, *keep, outcome.alias("outcome"), F.when(outcome.isin(CONFLICT, STALE), prev).alias("existing_version")
+    )
+
+
+def history(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every row that was ever current: stored columns, ``from_seq`` that wrote it and ``to_seq`` that replaced it.
+
+    Rows of the compacted table have no ``from_seq``, rows that are still current no ``to_seq``. The table right
+    after record s is what was written up to s and not replaced by then.
+    """
+    written = outcomes(stored, rows, keep=("seq",)).filter(F.col("outcome").isin(INSERTED, REPLACED)).select("seq")
+    first = compact(stored).withColumn("from_seq", F.lit(None).cast("long"))
+    later = with_other_dimensions(rows).join(written, "seq").select(*STORED_COLUMNS, F.col("seq").alias("from_seq"))
+    # Only identities with several rows need their order; each of these rows is one accepted change.
+    following = Window.partitionBy(*IDENTITY).orderBy(F.col("from_seq").asc_nulls_first())
+    return first.unionByName(later).withColumn("to_seq", F.lead("from_seq").over(following))
+
+
+def fates(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per identity among ``rows``: its final row, and how many records were accepted, unchanged, stale or conflicting."""
+    groups = {"accepted": (INSERTED, REPLACED), "unchanged": (UNCHANGED,), "stale": (STALE,), "conflicting": (CONFLICT,)}
+    counts = outcomes(stored, rows, keep=("seq",)).groupBy(*IDENTITY).agg(
+        *[F.count_if(F.col("outcome").isin(*kinds)).alias(name) for name, kinds in groups.items()]
     )
+    final = merge(touched(stored, rows), rows)
+    return final.join(counts, identity_match(final, counts)).select(*[final[c] for c in STORED_COLUMNS], *groups)

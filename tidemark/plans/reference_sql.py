@@ -532,3 +532,43 @@ SELECT factory, measure_name,
 FROM ({_recent(hours=24, measure=None, require_factory=True)})
 GROUP BY ALL
 """
+
+SERIES_OUTAGES = f"""
+SELECT factory, measure_name, {_ts('was')} AS gap_start, {_ts('t')} AS gap_end, (t - was) / 1e6 AS gap_seconds
+FROM (
+  SELECT *, lag(t) OVER (PARTITION BY factory, measure_name ORDER BY t) AS was
+  FROM (
+    SELECT DISTINCT factory, measure_name, epoch_us(time) AS t FROM readings
+    WHERE factory IS NOT NULL AND (measure_value_double IS NOT NULL OR measure_value_varchar IS NOT NULL
+      OR measure_value_bigint IS NOT NULL OR measure_value_boolean IS NOT NULL)))
+WHERE t - was > 7200000000
+"""
+
+READINGS_TO_MULTI_MEASURE = f"""
+SELECT region, province, factory, 'metrics' AS measure_name, time, max(version) AS version,
+       max(measure_value_double) FILTER (measure_name = 'still_water') AS still_water,
+       max(measure_value_double) FILTER (measure_name = 'sparkling_water') AS sparkling_water,
+       max(measure_value_double) FILTER (measure_name = 'temperature') AS temperature,
+       max(measure_value_bigint) FILTER (measure_name = 'bottles_capped') AS bottles_capped,
+       max(measure_value_varchar) FILTER (measure_name = 'line_state') AS line_state,
+       bool_or(measure_value_boolean) FILTER (measure_name = 'line_running') AS line_running
+FROM ({COMPACT_READINGS})
+WHERE CASE measure_name WHEN 'bottles_capped' THEN measure_value_bigint IS NOT NULL
+  WHEN 'line_state' THEN measure_value_varchar IS NOT NULL WHEN 'line_running' THEN measure_value_boolean IS NOT NULL
+  ELSE measure_value_double IS NOT NULL END
+GROUP BY region, province, factory, time
+"""
+
+SHOP_FUNNEL_BY_STORE = """
+SELECT store, count(DISTINCT session) AS sessions,
+       count(DISTINCT session) FILTER (action = 'search') AS searched,
+       count(DISTINCT session) FILTER (action = 'view') AS viewed,
+       count(DISTINCT session) FILTER (action = 'add') AS added,
+       count(DISTINCT session) FILTER (action = 'buy') AS bought,
+       coalesce(sum(amount) FILTER (action = 'buy'), 0) AS revenue
+FROM (SELECT DISTINCT * FROM metrics) WHERE session IS NOT NULL GROUP BY store
+"""
+
+EXPORT_BY_CHANNEL = f"""
+SELECT * REPLACE ({_ts('epoch_us(time)')} AS time) FROM metrics WHERE time BETWEEN {NOW} - INTERVAL 2 DAY AND {NOW}
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.render import render_rows
 from tidemark.functions.time import time_between
+from tidemark.operators import multi_measure, series, shop
 from tidemark.operators import upsert as U
 from tidemark.plans import analyses as A
 from tidemark.plans import tables
@@ -25,7 +26,7 @@ from tidemark.sources import export as X
 from tidemark.sources import narrow_csv, wide_csv
 from tidemark.sources import write_requests as W
 from tidemark.sources.lines import stamp_sources
-from tidemark.sources.readings import READINGS_COLUMNS, load_readings, load_table
+from tidemark.sources.readings import READINGS_COLUMNS, STORED_SCHEMA, load_readings, load_table
 
 NARROW_OUTPUT = (
     "file_name", "line_no", "region", "province", "factory", "measure_name", "time",
@@ -201,6 +202,49 @@ def run_upsert_replay_by_request(spark: SparkSession, base_dir: str) -> DataFram
     return result.final_table()
 
 
+def run_upsert_row_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row that the versioned upsert ever made current, stored by date with the records that wrote and replaced it."""
+    path = f"{new_work_dir(spark, 'history')}/rows"
+    tables.write_by_date(U.history(_readings(spark, base_dir), tables.valid_rows(_requests(spark, base_dir))), path)
+    return tables.read_table(spark, path, (*READINGS_COLUMNS, "from_seq", "to_seq"))
+
+
+def run_upsert_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running day totals merged into an empty table: each final row and how its records fared; refusals are stored."""
+    ensure_utc(spark)
+    requests = load_table(spark, base_dir, "counter_updates")
+    nothing = spark.createDataFrame([], STORED_SCHEMA)
+    tables.request_rejections(nothing, requests).write.parquet(f"{new_work_dir(spark, 'totals')}/refused")
+    line = F.get(F.filter("other_dimensions", lambda d: d["name"] == "line"), 0)["value"]
+    return U.fates(nothing, tables.valid_rows(requests)).select(
+        "region", "province", "factory", line.alias("line"), "measure_name", "time", "version", "measure_value_double",
+        "measure_value_bigint", "accepted", "unchanged", "stale", "conflicting",
+    )
+
+
+# --- Reports over whole tables ------------------------------------------------------------------------------------
+
+
+def run_series_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of more than two hours in which a series sent nothing."""
+    return series.outages(_readings(spark, base_dir))
+
+
+def run_readings_to_multi_measure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The measurement table stored by date with one row per factory and time and one column per measure."""
+    readings = _readings(spark, base_dir)
+    wide = multi_measure.to_multi_measure(readings, multi_measure.measure_slots(readings))
+    path = f"{new_work_dir(spark, 'multi-measure')}/rows"
+    tables.write_by_date(wide, path)
+    return tables.read_table(spark, path, wide.columns)
+
+
+def run_shop_funnel_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per store, how far shopping sessions got and what they spent."""
+    ensure_utc(spark)
+    return shop.funnel_by_store(load_table(spark, base_dir, "metrics"))
+
+
 # --- Retention ----------------------------------------------------------------------------------------------------
 
 
@@ -282,6 +326,14 @@ def run_export_recent_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.read_export(spark, info.dest, (*READINGS_COLUMNS, "date"))
 
 
+def run_export_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shop table's last two days as gzip CSV in one folder per channel, empty and missing channels apart; read back."""
+    ensure_utc(spark)
+    recent = time_between(load_table(spark, base_dir, "metrics"), REPORT_TIME - EXPORT_WINDOW, REPORT_TIME)
+    info = X.export(recent, f"{new_work_dir(spark, 'export-channels')}/export", partition_by=("channel",))
+    return X.read_export(spark, info.dest, recent.columns)
+
+
 def run_wide_ingest_then_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """The unload run: wide lines into a metrics table, its last two days exported and read back."""
     work = new_work_dir(spark, "unload-run")

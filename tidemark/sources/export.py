@@ -21,7 +21,7 @@ from urllib.parse import unquote
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,6 +95,7 @@ def export(
     info = ExportInfo(dest.rstrip("/"), format, compression, tuple(partition_by))
 
     out = df.hint("rebalance", *partition_by) if partition_by else df
+    out = out.withColumns({c: _folder_value(c) for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)})
     writer = out.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
     writer = writer.option("compression", compression)
     if partition_by:
@@ -110,6 +111,22 @@ def export(
     return info
 
 
+# Folder names cannot hold an empty text, and this one stands for null. Such values get a sign in front, and so do
+# values that begin with the sign.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+SIGN = "="
+
+
+def _folder_value(column: str) -> Column:
+    value = F.col(column)
+    return F.when(value.isin("", NULL_FOLDER) | value.startswith(SIGN), F.concat(F.lit(SIGN), value)).otherwise(value)
+
+
+def _from_folder(column: str) -> Column:
+    value = F.col(column)
+    return F.when(value.startswith(SIGN), F.substr(value, F.lit(2))).otherwise(value)
+
+
 def _write_metadata(spark: SparkSession, info: ExportInfo, schema: T.StructType) -> None:
     parts = set(info.partition_by)
     data_fields = [f for f in schema.fields if f.name not in parts]
@@ -139,7 +156,8 @@ def _raw_reader(
     file_col = [F.col("_metadata.file_path").alias("_file_path")] if with_file else []
     if info.format != "csv":
         df = reader.parquet(*target)
-        return df.select("*", *file_col)
+        texts = [c for c in info.partition_by if isinstance(schema[c].dataType, T.StringType)]
+        return df.select("*", *file_col).withColumns({c: _from_folder(c) for c in texts})
     if not restore_empty:
         return reader.options(**CSV_READ_OPTIONS).csv(target)
     # The reader turns any field equal to nullValue into null, so a quoted empty field ("") would read as
@@ -147,7 +165,7 @@ def _raw_reader(
     marker = f"\u0000empty-{uuid.uuid4().hex}"
     df = reader.options(**{**CSV_READ_OPTIONS, "emptyValue": marker}).csv(target)
     return df.select(*[
-        F.when(F.col(f.name) == marker, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        (_from_folder(f.name) if f.name in info.partition_by else F.when(F.col(f.name) == marker, F.lit("")).otherwise(F.col(f.name))).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in df.schema.fields
     ], *file_col)
