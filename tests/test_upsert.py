@@ -141,5 +141,6 @@ def test_a_busy_identity_is_judged_in_runs(spark, base):
         counts[fate] += 1
     got = {(key_of(plain(r)), str(r.other_dimensions)): (plain(r), [r.accepted, r.unchanged, r.stale, r.conflicting]) for r in U.fates(nothing, rows).collect()}
     assert got == {key: (table[key], fates[key]) for key in table}
+    assert J.run_upsert_running_totals(spark, base).count() == len(table)
     short, long = (U.outcomes(nothing, rows, run_length=n).select("seq", "outcome", "existing_version") for n in (7, 10**9))
     assert short.exceptAll(long).isEmpty() and short.count() == rows.count()
