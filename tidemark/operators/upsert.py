@@ -22,14 +22,32 @@ arrival order, that reached the highest version seen so far. So:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import utc_date
-from tidemark.sources.readings import IDENTITY, STORED_COLUMNS, with_other_dimensions
+from tidemark.sources.readings import IDENTITY, OTHER_DIMENSIONS, STORED_COLUMNS, with_other_dimensions
 
 SLOTS = ("measure_value_double", "measure_value_bigint", "measure_value_varchar", "measure_value_boolean")
+
+
+@dataclass(frozen=True)
+class RecordShape:
+    """The columns of a table's records, those that tell records apart, and those that hold values."""
+
+    columns: tuple[str, ...]
+    identity: tuple[str, ...]
+    slots: tuple[str, ...]
+
+    def complete(self, rows: DataFrame) -> DataFrame:
+        """Rows with all identity columns; only ``other_dimensions`` may be missing from a frame."""
+        return with_other_dimensions(rows) if OTHER_DIMENSIONS in self.identity else rows
+
+
+READING = RecordShape(STORED_COLUMNS, IDENTITY, SLOTS)
+
 INSERTED, REPLACED, UNCHANGED = "inserted", "replaced", "unchanged"
 STALE = "stale_version"
 CONFLICT = "version_conflict"
@@ -46,60 +64,62 @@ def _order_cols(n: int) -> list[str]:
     return [f"_order{i}" for i in range(n)]
 
 
-def _preference(n: int) -> list[Column]:
+def _preference(n: int, shape: RecordShape) -> list[Column]:
     """Order of preference among rows of one identity: highest version, earliest arrival, then greatest values."""
     return [
         F.col("version").desc_nulls_last(),
         *[F.col(o).asc_nulls_last() for o in _order_cols(n)],
-        *[F.col(s).desc_nulls_last() for s in SLOTS],
+        *[F.col(s).desc_nulls_last() for s in shape.slots],
     ]
 
 
-def _stored_items(stored: DataFrame, n: int) -> DataFrame:
-    return with_other_dimensions(stored).select(*STORED_COLUMNS, *[F.lit(STORED_ORDER).cast("long").alias(o) for o in _order_cols(n)])
+def _stored_items(stored: DataFrame, n: int, shape: RecordShape) -> DataFrame:
+    return shape.complete(stored).select(*shape.columns, *[F.lit(STORED_ORDER).cast("long").alias(o) for o in _order_cols(n)])
 
 
-def _incoming_items(rows: DataFrame, orders: list[str]) -> DataFrame:
+def _incoming_items(rows: DataFrame, orders: list[str], shape: RecordShape) -> DataFrame:
     ocols = _order_cols(len(orders))
-    return with_other_dimensions(rows).select(*STORED_COLUMNS, *[F.col(o).cast("long").alias(a) for o, a in zip(orders, ocols)])
+    return shape.complete(rows).select(*shape.columns, *[F.col(o).cast("long").alias(a) for o, a in zip(orders, ocols)])
 
 
-def compact(stored: DataFrame) -> DataFrame:
-    """One current row per identity: highest version, then greatest double, bigint, varchar, boolean."""
-    return _resolve(_stored_items(stored, 1), 1)
+def compact(stored: DataFrame, shape: RecordShape = READING) -> DataFrame:
+    """One current row per identity: highest version, then greatest values in the order of the slots."""
+    return _resolve(_stored_items(stored, 1, shape), 1, shape)
 
 
-def _resolve(items: DataFrame, n: int) -> DataFrame:
-    w = Window.partitionBy(*[F.col(c) for c in IDENTITY]).orderBy(*_preference(n))
-    return items.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).select(*STORED_COLUMNS)
+def _resolve(items: DataFrame, n: int, shape: RecordShape) -> DataFrame:
+    w = Window.partitionBy(*shape.identity).orderBy(*_preference(n, shape))
+    return items.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).select(*shape.columns)
 
 
-def merge(stored: DataFrame, rows: DataFrame, order: str | Sequence[str] = "seq") -> DataFrame:
+def merge(
+    stored: DataFrame, rows: DataFrame, order: str | Sequence[str] = "seq", shape: RecordShape = READING
+) -> DataFrame:
     """The table after applying ``rows`` (stored columns plus ``order``) to ``stored`` in arrival order.
 
     ``order`` names one or more columns; arrival order is their lexicographic order.
     """
     orders = _orders(order)
-    items = _stored_items(stored, len(orders)).unionByName(_incoming_items(rows, orders))
-    return _resolve(items, len(orders))
+    items = _stored_items(stored, len(orders), shape).unionByName(_incoming_items(rows, orders, shape))
+    return _resolve(items, len(orders), shape)
 
 
-def identity_match(left: DataFrame, right: DataFrame) -> Column:
+def identity_match(left: DataFrame, right: DataFrame, identity: Sequence[str] = IDENTITY) -> Column:
     """Null-safe equality of the identity columns of two frames."""
     cond = None
-    for c in IDENTITY:
+    for c in identity:
         e = left[c].eqNullSafe(right[c])
         cond = e if cond is None else cond & e
     return cond
 
 
-def touched(stored: DataFrame, rows: DataFrame) -> DataFrame:
+def touched(stored: DataFrame, rows: DataFrame, shape: RecordShape = READING) -> DataFrame:
     """Stored rows whose identity occurs among ``rows``; also restricted to the rows' UTC dates for pruning."""
-    stored, rows = with_other_dimensions(stored), with_other_dimensions(rows)
-    keys = rows.select(*IDENTITY).withColumn("date", utc_date("time")).dropDuplicates()
+    stored, rows = shape.complete(stored), shape.complete(rows)
+    keys = rows.select(*shape.identity).withColumn("date", utc_date("time")).dropDuplicates()
     s = stored.withColumn("date", utc_date("time")) if "date" not in stored.columns else stored
-    return s.join(keys, identity_match(s, keys) & (s["date"] == keys["date"]), "left_semi").select(
-        *STORED_COLUMNS
+    return s.join(keys, identity_match(s, keys, shape.identity) & (s["date"] == keys["date"]), "left_semi").select(
+        *shape.columns
     )
 
 
@@ -109,7 +129,7 @@ RUN_LENGTH = 50_000
 
 def outcomes(
     stored: DataFrame, rows: DataFrame, order: str | Sequence[str] = "seq", keep: Sequence[str] = ("seq", "request_id"),
-    run_length: int = RUN_LENGTH,
+    run_length: int = RUN_LENGTH, shape: RecordShape = READING,
 ) -> DataFrame:
     """Each incoming row's outcome in arrival order.
 
@@ -121,24 +141,24 @@ def outcomes(
     """
     orders = _orders(order)
     ocols = _order_cols(len(orders))
-    payload = F.struct(*[F.col(s) for s in SLOTS])
+    payload = F.struct(*[F.col(s) for s in shape.slots])
     run = F.floor(F.col(ocols[0]) / run_length)
-    incoming = with_other_dimensions(rows).select(
-        *STORED_COLUMNS, *[F.col(o).cast("long").alias(a) for o, a in zip(orders, ocols)], *keep
+    incoming = shape.complete(rows).select(
+        *shape.columns, *[F.col(o).cast("long").alias(a) for o, a in zip(orders, ocols)], *keep
     ).withColumn("_run", run)
-    current = _stored_items(compact(touched(stored, rows)), len(orders)).withColumn("_run", run)
+    current = _stored_items(compact(touched(stored, rows, shape), shape), len(orders), shape).withColumn("_run", run)
 
     # The current row after a run has its highest version and, of the rows with that version, came first.
     best = F.max(F.struct("version", *[(-F.col(o)).alias(o) for o in ocols], payload.alias("payload")))
-    ends = current.select(*STORED_COLUMNS, *ocols, "_run").unionByName(incoming.select(*STORED_COLUMNS, *ocols, "_run"))
-    ends = ends.groupBy(*IDENTITY, "_run").agg(best.alias("_best"))
-    earlier = Window.partitionBy(*IDENTITY).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    ends = current.select(*shape.columns, *ocols, "_run").unionByName(incoming.select(*shape.columns, *ocols, "_run"))
+    ends = ends.groupBy(*shape.identity, "_run").agg(best.alias("_best"))
+    earlier = Window.partitionBy(*shape.identity).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     starts = ends.withColumn("_best", F.max("_best").over(earlier)).filter("_best is not null").select(
-        *IDENTITY, "_run", "_best.version", "_best.payload.*", *[F.lit(None).cast("long").alias(o) for o in ocols],
+        *shape.identity, "_run", "_best.version", "_best.payload.*", *[F.lit(None).cast("long").alias(o) for o in ocols],
         *[F.lit(None).cast(rows.schema[k].dataType).alias(k) for k in keep],
     )
 
-    before = Window.partitionBy(*IDENTITY, "_run").orderBy(*[F.col(o).asc_nulls_first() for o in ocols]).rowsBetween(
+    before = Window.partitionBy(*shape.identity, "_run").orderBy(*[F.col(o).asc_nulls_first() for o in ocols]).rowsBetween(
         Window.unboundedPreceding, -1
     )
     items = incoming.unionByName(starts).withColumn("_prev_max", F.max("version").over(before))
@@ -153,7 +173,7 @@ def outcomes(
         .otherwise(F.lit(STALE))
     )
     return items.filter(F.col(ocols[0]).isNotNull()).select(
-        *IDENTITY, *keep, outcome.alias("outcome"), F.when(outcome.isin(CONFLICT, STALE), prev).alias("existing_version")
+        *shape.identity, *keep, outcome.alias("outcome"), F.when(outcome.isin(CONFLICT, STALE), prev).alias("existing_version")
     )
 
 

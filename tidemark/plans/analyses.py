@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import lookback
 from tidemark.operators import gapfill, rollup, series
+from tidemark.operators.ranks import values_at_ranks
 
 TWO_HOURS = dt.timedelta(hours=2)
 DAY = dt.timedelta(hours=24)
@@ -259,6 +260,50 @@ def measure_percentiles(readings: DataFrame) -> DataFrame:
     return rollup.value_percentiles(df, ("measure_name",), VALUE, PERCENTILE_FRACTIONS)
 
 
+def percentiles_beside_exact(readings: DataFrame, folder: str) -> DataFrame:
+    """The percentiles of :func:`measure_percentiles` beside the exact ones and the values that a thousandth of the
+    rows lies away from these on either side. Intermediate tables are written to ``folder``.
+    """
+    spark, key = readings.sparkSession, "measure_name"
+    measure_percentiles(readings).write.parquet(f"{folder}/approximate")
+    approximate = spark.read.parquet(f"{folder}/approximate")
+    parts = [(f, round(f * 100)) for f in PERCENTILE_FRACTIONS]
+    each = F.array(*[
+        F.struct(F.lit(f).alias("fraction"), F.lit(p).cast("long").alias("percent"), F.col(f"p{p}_value").alias("approx_value"))
+        for f, p in parts
+    ])
+    targets = approximate.select(key, "n", F.explode(each).alias("_part")).select(
+        key, "_part.fraction", "n", F.expr("(_part.percent * n + 99) div 100").alias("target_rank"),
+        F.expr("greatest(1, n div 1000)").cast("long").alias("rank_tolerance"), "_part.approx_value",
+    )
+    places = {
+        "exact_value": F.col("target_rank"),
+        "lowest_value": F.greatest(F.lit(1), F.col("target_rank") - F.col("rank_tolerance")),
+        "highest_value": F.least(F.col("n"), F.col("target_rank") + F.col("rank_tolerance")),
+    }
+    asked = F.array(*[F.struct(F.lit(name).alias("place"), rank.cast("long").alias("rank")) for name, rank in places.items()])
+    asked = targets.withColumn("_asked", F.explode(asked)).select("*", "_asked.*").drop("_asked")
+    values = readings.filter(F.col(VALUE).isNotNull()).select(key, VALUE)
+    found = values_at_ranks(values, asked, key, VALUE, f"{folder}/ranges")
+    return found.groupBy(key, "fraction", "n", "target_rank", "rank_tolerance", "approx_value").agg(
+        *[F.max(F.when(F.col("place") == name, F.col(VALUE))).alias(name) for name in places]
+    ).select(key, "fraction", "n", "target_rank", "rank_tolerance", *places, "approx_value")
+
+
+def hourly_spline(readings: DataFrame, measure: str = "still_water") -> DataFrame:
+    """Per factory and hour, count, mean, minimum and maximum of one natural cubic spline through its whole history.
+
+    The spline runs through the means of 30 second bins and is read every 15 seconds.
+    """
+    finite = F.abs(VALUE) < float("inf")
+    rows = readings.filter((F.col("measure_name") == measure) & F.col("factory").isNotNull() & finite)
+    bins = rollup.downsample(rows, ("factory",), VALUE, dt.timedelta(seconds=30), bin_col="time")
+    curve = gapfill.fill(bins, ("factory",), "avg", dt.timedelta(seconds=15), "spline", chunk=dt.timedelta(hours=12))
+    stats = ("n", "avg", "min", "max")
+    hours = rollup.downsample(curve, ("factory",), "value", dt.timedelta(hours=1), bin_col="hour", stats=stats, suffix="_value")
+    return hours.withColumnRenamed("n_value", "n")
+
+
 def series_time_bounds(readings: DataFrame) -> DataFrame:
     """First time, last time and row count of every stored series."""
     return rollup.time_bounds(readings, ("factory", "measure_name"))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import analyses as A
-from tidemark.session import ensure_utc
+from tidemark.session import ensure_utc, new_work_dir
 from tidemark.sources.readings import load_readings, scan
 
 
@@ -177,6 +177,16 @@ def run_measure_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.measure_percentiles(_readings(spark, base_dir))
 
 
+def run_percentiles_beside_exact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole table's approximate percentiles beside the exact ones, to see how far off the sketch is."""
+    return A.percentiles_beside_exact(_readings(spark, base_dir), new_work_dir(spark, "ranks"))
+
+
+def run_hourly_spline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Still water by factory and hour, read from one spline through each factory's whole history."""
+    return A.hourly_spline(_readings(spark, base_dir))
+
+
 def run_series_time_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """First time, last time and rows of every stored series."""
     return A.series_time_bounds(_readings(spark, base_dir))

@@ -222,6 +222,15 @@ def run_upsert_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def run_multi_measure_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shop table after merging all its write records by version; refusals are stored."""
+    ensure_utc(spark)
+    work, kind = new_work_dir(spark, "shop-upsert"), tables.METRICS
+    tables.write_by_date(U.compact(load_table(spark, base_dir, "metrics"), kind.shape), f"{work}/metrics")
+    tables.upsert_table(spark, f"{work}/metrics", load_table(spark, base_dir, "metric_requests"), f"{work}/refused", kind=kind)
+    return tables.read_table(spark, f"{work}/metrics", kind.shape.columns)
+
+
 # --- Reports over whole tables ------------------------------------------------------------------------------------
 
 

@@ -10,7 +10,7 @@ folder under the shared checkpoint root, then swapped in.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tidemark.functions.time import MICROS_PER_DAY, moment, to_micros, ts, utc_date
 from tidemark.operators import upsert as U
 from tidemark.session import new_work_dir
+from tidemark.sources import metric_requests as M
 from tidemark.sources import narrow_csv, wide_csv
 from tidemark.sources import write_requests as W
 from tidemark.sources.readings import STORED_COLUMNS, STORED_SCHEMA
@@ -63,9 +64,9 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = N
     return df.select(*columns) if columns else df
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: T.StructType = STORED_SCHEMA) -> DataFrame:
     """A measurement table with all stored columns and ``date``; a column that a file lacks reads as null."""
-    return spark.read.schema(T.StructType([*STORED_SCHEMA.fields, T.StructField("date", T.DateType())])).parquet(path)
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("date", T.DateType())])).parquet(path)
 
 
 def _count(spark: SparkSession, path: str) -> int:
@@ -161,28 +162,53 @@ def validated_records(requests: DataFrame) -> DataFrame:
     return W.validate(W.expand_common(requests))
 
 
+@dataclass(frozen=True)
+class TableKind:
+    """How a table stores records, and how write requests for it are checked and turned into rows.
+
+    ``check`` adds a ``reason``, null for records that can be stored; ``to_rows`` takes these only.
+    """
+
+    schema: T.StructType
+    shape: U.RecordShape
+    check: Callable[[DataFrame], DataFrame]
+    to_rows: Callable[[DataFrame], DataFrame]
+
+
+READINGS = TableKind(STORED_SCHEMA, U.READING, validated_records, W.to_rows)
+
+METRICS = TableKind(
+    M.METRICS_SCHEMA,
+    U.RecordShape(
+        tuple(M.METRICS_SCHEMA.names), (*M.METRIC_DIMENSIONS, "measure_name", "time"), M.NUMBER_MEASURES + M.TEXT_MEASURES
+    ),
+    M.check_metric_records,
+    M.metric_rows,
+)
+
+
 def request_rejections(
-    stored: DataFrame, requests: DataFrame, order: str | Sequence[str] = "seq"
+    stored: DataFrame, requests: DataFrame, order: str | Sequence[str] = "seq", kind: TableKind = READINGS
 ) -> DataFrame:
     """Every refused record: validation failures, then stale and conflicting versions against ``stored``.
 
     ``seq, request_id, reason, existing_version``.
     """
-    checked = validated_records(requests)
+    checked = kind.check(requests)
     invalid = checked.filter(F.col("reason").isNotNull()).select(
         "seq", "request_id", "reason", F.lit(None).cast("long").alias("existing_version")
     )
-    rows = _with_request_order(W.to_rows(checked.filter(F.col("reason").isNull())), order, requests)
-    lost = U.outcomes(stored, rows, order).filter(F.col("outcome").isin(U.STALE, U.CONFLICT)).select(
+    rows = _with_request_order(kind.to_rows(checked.filter(F.col("reason").isNull())), order, requests)
+    lost = U.outcomes(stored, rows, order, shape=kind.shape).filter(F.col("outcome").isin(U.STALE, U.CONFLICT)).select(
         "seq", "request_id", F.col("outcome").alias("reason"), "existing_version"
     )
     return invalid.unionByName(lost)
 
 
-def valid_rows(requests: DataFrame, order: str | Sequence[str] = "seq") -> DataFrame:
+def valid_rows(requests: DataFrame, order: str | Sequence[str] = "seq", kind: TableKind = READINGS) -> DataFrame:
     """Valid write records as stored rows with ``seq`` and ``request_id``."""
-    checked = validated_records(requests)
-    return _with_request_order(W.to_rows(checked.filter(F.col("reason").isNull())), order, requests)
+    checked = kind.check(requests)
+    return _with_request_order(kind.to_rows(checked.filter(F.col("reason").isNull())), order, requests)
 
 
 # Order key of request-at-a-time replay: requests by their first seq, then records by seq.
@@ -209,11 +235,11 @@ def touched_dates(rows: DataFrame) -> list:
     return [r[0] for r in with_date(rows).select("date").distinct().collect()]
 
 
-def changed_dates(before: DataFrame, after: DataFrame) -> list:
+def changed_dates(before: DataFrame, after: DataFrame, columns: Sequence[str] = STORED_COLUMNS) -> list:
     """Dates on which two versions of the same partitions hold different rows, by row counts and summed row hashes."""
 
     def marks(rows: DataFrame, name: str) -> DataFrame:
-        row_hash = F.xxhash64(*STORED_COLUMNS).cast("decimal(20,0)")
+        row_hash = F.xxhash64(*columns).cast("decimal(20,0)")
         return rows.groupBy("date").agg(F.struct(F.count(F.lit(1)), F.sum(row_hash)).alias(name))
 
     both = marks(before, "old").join(marks(after, "new"), "date", "full")
@@ -229,6 +255,7 @@ def upsert_table(
     *,
     staging: str | None = None,
     replay_safe: bool = False,
+    kind: TableKind = READINGS,
 ) -> None:
     """Merge write requests into a date-partitioned table by version.
 
@@ -248,16 +275,16 @@ def upsert_table(
     # Spark adds this file when a write is complete; the merged dates are the last thing staged.
     if not _exists(spark, f"{staged}/_SUCCESS"):
         mode = "overwrite" if replay_safe else "errorifexists"
-        rows = valid_rows(requests, order).cache()
+        rows = valid_rows(requests, order, kind).cache()
         try:
-            stored = read_stored(spark, table_path).filter(F.col("date").isin(touched_dates(rows)))
-            request_rejections(stored, requests, order).write.mode(mode).parquet(rejections_path)
-            write_by_date(U.merge(stored, rows, order), staged, mode, whole=True)
+            stored = read_stored(spark, table_path, kind.schema).filter(F.col("date").isin(touched_dates(rows)))
+            request_rejections(stored, requests, order, kind).write.mode(mode).parquet(rejections_path)
+            write_by_date(U.merge(stored, rows, order, kind.shape), staged, mode, whole=True)
         finally:
             rows.unpersist()
-    merged = read_stored(spark, staged)
+    merged = read_stored(spark, staged, kind.schema)
     dates = [row.date for row in merged.select("date").distinct().collect()]
-    changed = changed_dates(read_stored(spark, table_path).filter(F.col("date").isin(dates)), merged) if dates else []
+    changed = changed_dates(read_stored(spark, table_path, kind.schema).filter(F.col("date").isin(dates)), merged, kind.shape.columns) if dates else []
     if changed:
         write_by_date(merged.filter(F.col("date").isin(changed)), table_path, "overwrite")
 
