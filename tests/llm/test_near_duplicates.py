@@ -16,12 +16,12 @@ def shingles(text: str | None) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def smallest_linked(documents: dict[int, str | None]) -> dict[int, int]:
+def smallest_linked(documents: dict[int, str | None], percent: int = 85) -> dict[int, int]:
     sets = {key: shingles(text) for key, text in documents.items()}
     group = {key: key for key in documents}
     for a in sorted(sets):
         for b in sorted(sets):
-            if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {key: low if value == high else value for key, value in group.items()}
     return group
@@ -54,6 +54,31 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, base_texts,
     assert {row.doc_id: row.component_id for row in found} == smallest_linked(documents)
 
 
+def crowd_on_one_template(pairs: int, percent: int) -> dict[int, str | None]:
+    """Made-up texts that share most of their words; only the two of each pair are similar enough, and barely so."""
+    pick = random.Random(pairs)
+    template = [f"w{i}" for i in range(250)]
+    own_end = 246 * (100 - percent) // (100 + percent)
+    documents: dict[int, str | None] = {}
+    for pair in range(pairs):
+        start = pick.randrange(200)
+        shared = [*template[:start], *(f"p{pair}-{i}" for i in range(15)), *template[start + 15 :]]
+        for side in range(2):
+            documents[pair + side * pairs] = " ".join([*shared[: 250 - own_end], *(f"e{pair}-{side}-{i}" for i in range(own_end))])
+    return documents
+
+
+def test_pairs_inside_a_large_crowd_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LARGEST_NODE", 10)
+    monkeypatch.setattr(near_duplicates, "DEEPEST", 0)
+    documents = crowd_on_one_template(60, 85)
+    frame = spark.createDataFrame(list(documents.items()), "doc_id bigint, text string")
+    found = near_duplicates.near_duplicate_groups(frame).collect()
+    expected = smallest_linked(documents)
+    assert len(set(expected.values())) == 60
+    assert {row.doc_id: row.component_id for row in found} == expected
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert near_duplicates.near_duplicate_groups(none).count() == 0

@@ -11,9 +11,13 @@ large are branched by further tokens; small ones are compared exhaustively.
    form candidate groups.
 3. Within a candidate group, the full sets decide. A group too large for that is
    decided in the parts of it that met in a node. Only what connects the documents is kept of their links.
-4. Connected components of these links are the groups of near-duplicates.
+4. Branching may part similar documents. All that were in a node too large to
+   compare are therefore joined once more, on their rarest shingles, which finds
+   every link that is left between two groups.
+5. Connected components of all links are the groups of near-duplicates.
 
-What is shuffled grows with the documents, not with the pairs in a group.
+What is shuffled grows with the documents, not with the pairs in a group. Only
+documents of different groups that share rare shingles are paired.
 """
 
 from __future__ import annotations
@@ -40,6 +44,8 @@ LARGEST_NODE = 500
 MORE_TOKENS = 3
 SECOND_CHILD = 0.18
 DEEPEST = 6
+# Shingles are counted in so many buckets to tell rare ones from common ones. Any order finds all links; a good one pairs fewer documents.
+BUCKETS = 1 << 20
 # Signatures estimate resemblance with a deviation of 0.03 at 0.85; this far below the threshold none is missed.
 SLACK = 0.14
 
@@ -156,20 +162,35 @@ def _stars(sets: Sets, ids: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[others]), pa.array(ids[roots[others]])], ["a", "b"])
 
 
-def _compare_signatures(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _may_meet(table: pa.Table, percent: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Whether pairs of rows that share a rare shingle can be similar and are not in one group yet."""
+    roots, sizes, few = (table.column(name).to_numpy() for name in ("root", "size", "few"))
+
+    def may_meet(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        one, other = sizes[i], sizes[j]
+        met = (few[i] & (one <= other)) | (few[j] & (other <= one))
+        return met & (roots[i] != roots[j]) & (100 * np.minimum(one, other) >= percent * np.maximum(one, other))
+
+    return may_meet
+
+
+def _compare_signatures(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches, "node"):
             nodes, ids = table.column("node").to_numpy(), table.column("doc_id").to_numpy()
             tokens = np.frombuffer(b"".join(table.column("tokens").to_pylist()), np.uint16).reshape(-1, TOKENS)
+            may_meet = _may_meet(table, percent) if "few" in table.column_names else None
             sets = Sets(len(nodes))
             roots = np.arange(len(nodes))
             rows, ahead = np.arange(len(nodes)), 1
             while len(rows := rows[rows + ahead < len(nodes)]) and len(rows := rows[nodes[rows] == nodes[rows + ahead]]):
                 # Rows that are joined already need no comparison.
                 apart = rows[roots[rows] != roots[rows + ahead]]
+                if may_meet:
+                    apart = apart[may_meet(apart, apart + ahead)]
                 for at in range(0, len(apart), 8192):
                     one = apart[at : at + 8192]
-                    near = one[np.count_nonzero(tokens[one] == tokens[one + ahead], axis=1) >= least * TOKENS]
+                    near = one[np.count_nonzero(tokens[one] == tokens[one + ahead], axis=1) >= (percent / 100 - SLACK) * TOKENS]
                     for i in near.tolist():
                         sets.join(i, i + ahead)
                     if len(near):
@@ -183,9 +204,16 @@ def _compare_signatures(least: float) -> Callable[[Iterator[pa.RecordBatch]], It
 
 
 def _compare_sets(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Links between the full shingle sets of each group, found by counting shared shingles."""
+    """Links between the full shingle sets of each part, found by counting shared shingles.
 
-    def links(ids: np.ndarray, texts: list[str]) -> pa.RecordBatch:
+    Documents of one root are linked already and only compared with others.
+    """
+
+    def links(ids: np.ndarray, roots: np.ndarray, texts: list[str]) -> pa.RecordBatch:
+        found, counts = np.unique(roots, return_counts=True)
+        others = roots != found[counts.argmax()]
+        order = np.argsort(others, kind="stable")
+        ids, roots, texts, first = ids[order], roots[order], [texts[i] for i in order.tolist()], len(ids) - np.count_nonzero(others)
         shingles = [shingle_set(text, WORDS) for text in texts]
         sizes = np.array([len(s) for s in shingles])
         _, numbers = np.unique(np.concatenate(shingles), return_inverse=True)
@@ -198,29 +226,123 @@ def _compare_sets(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         for i, size in enumerate(sizes.tolist()):
             own = numbers[at : at + size]
             at += size
+            if i < first:
+                continue
             counts = ends[own] - starts[own]
             places = np.repeat(starts[own] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
             shared = np.bincount(holders[places], minlength=len(ids))
-            for j in np.flatnonzero(similar(shared[:i], size, sizes[:i], percent)).tolist():
+            for j in np.flatnonzero(similar(shared[:i], size, sizes[:i], percent) & (roots[:i] != roots[i])).tolist():
                 sets.join(i, j)
         return _stars(sets, ids)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches, "part"):
-            parts, ids = table.column("part").to_numpy(), table.column("doc_id").to_numpy()
+            parts, ids, roots = (table.column(name).to_numpy() for name in ("part", "doc_id", "root"))
             edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
             for a, b in zip(edges, edges[1:]):
                 if b - a > 1:
-                    yield links(ids[a:b], table.column("text").slice(a, b - a).to_pylist())
+                    yield links(ids[a:b], roots[a:b], table.column("text").slice(a, b - a).to_pylist())
 
     return compare
 
 
-def _small_nodes(distinct: DataFrame, folder: str) -> DataFrame:
-    """``node`` and ``doc_id`` of every node that holds two documents or more, none of them larger than allowed."""
+def _links(placed: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Links between documents of different roots (``doc_id``, ``root``, ``text``) that share a node."""
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    compared = placed.repartition(partitions, "node").sortWithinPartitions("node", "doc_id")
+    met = stored(compared.mapInArrow(_compare_signatures(percent), "node bigint, a bigint, b bigint"), f"{folder}/met")
+    groups = stored(connected_components(met.select("a", "b"), f"{folder}/candidates"), f"{folder}/groups")
+
+    sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
+    sized = groups.join(sizes, "root")
+    whole = sized.filter(F.col("size") <= LARGEST_NODE).select(F.col("root").alias("part"), F.col("node").alias("doc_id"))
+    large = sized.filter(F.col("size") > LARGEST_NODE).select(F.col("node").alias("a"))
+    within = met.join(large, "a", "left_semi").select(F.xxhash64("node", "b").alias("part"), "a", "b")
+    parts = whole.union(within.select("part", "a")).union(within.select("part", "b").distinct())
+    parted = parts.join(texts, "doc_id").repartition(partitions, "part").sortWithinPartitions("part", "doc_id")
+    return parted.mapInArrow(_compare_sets(percent), "a bigint, b bigint").distinct()
+
+
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(BUCKETS, np.int64)
+    for batch in batches:
+        if batch.num_rows:
+            hashes = np.concatenate([shingle_set(text, WORDS) for text in batch.column("text").to_pylist()])
+            counts += np.bincount((hashes % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+    filled = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["bucket", "n"])
+
+
+def _rarest_shingles(percent: int, counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """So many of the rarest shingles of each document that it shares one of them with every similar document.
+
+    Of two similar sets, the smaller one shares so much that fewer of its shingles do; these are marked ``few``.
+    """
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            chosen, sizes, lengths, few = [], [], [], []
+            for text in batch.column("text").to_pylist():
+                hashes = shingle_set(text, WORDS)
+                size = len(hashes)
+                length = size + percent * -size // 100 + 1
+                order = np.lexsort((hashes, counts[(hashes % np.uint64(len(counts))).astype(np.int64)]))
+                chosen.append(hashes[order[:length]])
+                sizes.append(size)
+                lengths.append(len(chosen[-1]))
+                few.append(np.arange(lengths[-1]) < size + 2 * percent * -size // (100 + percent) + 1)
+            rows = pa.array(np.repeat(np.arange(batch.num_rows), lengths))
+            own = [batch.column("doc_id").take(rows), batch.column("root").take(rows), pa.array(np.repeat(sizes, lengths))]
+            shingles = pa.array(np.concatenate(chosen).view(np.int64))
+            yield pa.RecordBatch.from_arrays([shingles, *own, pa.array(np.concatenate(few))], ["shingle", "doc_id", "root", "size", "few"])
+
+    return rarest
+
+
+def _links_across(crowded: DataFrame, distinct: DataFrame, percent: int, folder: str) -> DataFrame:
+    """All links between documents (``doc_id``, ``root``, ``text``) of different roots.
+
+    Two similar documents share one of their rarest shingles. The documents that
+    hold such a shingle are compared in parts: those of its most frequent root
+    with all others, and the others among themselves.
+    """
+    counted = crowded.mapInArrow(_count_shingles, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[counted.column("bucket").to_numpy()] = counted.column("n").to_numpy()
+    held = "shingle bigint, doc_id bigint, root bigint, size bigint, few boolean"
+    rarest = stored(crowded.mapInArrow(_rarest_shingles(percent, counts), held), f"{folder}/rarest")
+    several = rarest.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("few").alias("any"))
+    rarest = stored(rarest.join(several.filter("low < high and any").select("shingle"), "shingle"), f"{folder}/shared")
+
+    of_root = rarest.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    most = of_root.groupBy("shingle").agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n"))
+    blocks = most.select(
+        "shingle",
+        F.col("most.root").alias("main"),
+        F.ceil(F.col("most.n") / LARGEST_NODE).alias("mains"),
+        F.ceil((F.col("n") - F.col("most.n")) / LARGEST_NODE).alias("others"),
+    )
+    parts = """
+        case when root = main then transform(sequence(0, others - 1), i -> xxhash64(shingle, 'main', pmod(xxhash64(doc_id), mains), i))
+        else concat(
+            transform(sequence(0, mains - 1), i -> xxhash64(shingle, 'main', i, pmod(xxhash64(doc_id), others))),
+            transform(filter(sequence(0, others - 1), i -> others > 1), i -> xxhash64(
+                shingle, 'others', least(i, pmod(xxhash64(doc_id), others)), greatest(i, pmod(xxhash64(doc_id), others)))))
+        end"""
+    placed = rarest.join(blocks, "shingle").select(F.explode(F.expr(parts)).alias("node"), "doc_id", "root", "size", "few")
+    return _links(placed.join(distinct.select("doc_id", "tokens"), "doc_id"), crowded, percent, folder)
+
+
+def _small_nodes(distinct: DataFrame, folder: str) -> tuple[DataFrame, DataFrame | None]:
+    """``node`` and ``doc_id`` of every node that holds two documents or more, none of them larger than allowed.
+
+    Also the ``doc_id`` of all documents that were in a larger node, if there are any. Some of their links may be in no node.
+    """
     signatures = distinct.select("doc_id", "tokens")
     level = signatures.mapInArrow(_first_nodes, "node bigint, doc_id bigint")
-    small = []
+    small, crowded = [], None
     for depth in range(DEEPEST + 1):
         level = stored(level, f"{folder}/level-{depth}")
         sizes = level.groupBy("node").agg(F.count("*").alias("size")).filter("size > 1")
@@ -229,10 +351,13 @@ def _small_nodes(distinct: DataFrame, folder: str) -> DataFrame:
         large = sized.filter(F.col("size") > LARGEST_NODE)
         if large.isEmpty():
             break
+        if depth == 0:
+            crowded = large.select("doc_id").distinct()
         if depth < DEEPEST:
             level = large.join(signatures, "doc_id").select("node", "doc_id", "tokens").mapInArrow(_child_nodes, "node bigint, doc_id bigint")
         else:
-            # What still shares a node agrees in almost all tokens. Blocks of it are held together by one common member.
+            # What still shares a node agrees in almost all tokens. Blocks of it are held together by one common member, which
+            # finds most links; those between blocks are left to the search by rare shingles.
             blocks = F.ceil(F.col("size") / LARGEST_NODE).cast("int")
             own = large.select(F.xxhash64("node", F.pmod(F.xxhash64("doc_id"), blocks)).alias("node"), "doc_id")
             common = large.groupBy("node", "size").agg(F.min("doc_id").alias("doc_id"))
@@ -241,7 +366,7 @@ def _small_nodes(distinct: DataFrame, folder: str) -> DataFrame:
     nodes = small[0]
     for more in small[1:]:
         nodes = nodes.union(more)
-    return nodes
+    return nodes, crowded
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -262,21 +387,17 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "d
     chosen = equal.select(F.col("lowest").alias("doc_id"), "first", "second")
     distinct = stored(sketches.join(chosen, ["doc_id", "first", "second"]).dropDuplicates(["doc_id", "first", "second"]), f"{folder}/distinct")
 
-    nodes = _small_nodes(distinct, folder)
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    compared = nodes.join(distinct.select("doc_id", "tokens"), "doc_id").repartition(partitions, "node").sortWithinPartitions("node", "doc_id")
-    met = stored(compared.mapInArrow(_compare_signatures(percent / 100 - SLACK), "node bigint, a bigint, b bigint"), f"{folder}/met")
-    groups = stored(connected_components(met.select("a", "b"), f"{folder}/candidates"), f"{folder}/groups")
-
-    sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
-    sized = groups.join(sizes, "root")
-    whole = sized.filter(F.col("size") <= LARGEST_NODE).select(F.col("root").alias("part"), F.col("node").alias("doc_id"))
-    large = sized.filter(F.col("size") > LARGEST_NODE).select(F.col("node").alias("a"))
-    within = met.join(large, "a", "left_semi").select(F.xxhash64("node", "b").alias("part"), "a", "b")
-    parts = whole.union(within.select("part", "a")).union(within.select("part", "b").distinct())
-    texts = parts.join(rows, "doc_id").repartition(partitions, "part").sortWithinPartitions("part", "doc_id")
-    links = texts.mapInArrow(_compare_sets(percent), "a bigint, b bigint").distinct()
+    nodes, crowded = _small_nodes(distinct, folder)
+    compared = nodes.join(distinct.select("doc_id", "tokens"), "doc_id")
+    links = _links(compared, rows.withColumn("root", F.col("doc_id")), percent, folder)
     linked = connected_components(links, f"{folder}/links")
+    if crowded is not None:
+        linked = stored(linked, f"{folder}/linked")
+        roots = crowded.join(linked, crowded.doc_id == linked.node, "left").select("doc_id", F.coalesce("root", "doc_id").alias("root"))
+        texts = stored(rows.join(roots, "doc_id"), f"{folder}/crowded")
+        across = stored(_links_across(texts, distinct, percent, f"{folder}/across"), f"{folder}/across/links")
+        if not across.isEmpty():
+            linked = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).union(across), f"{folder}/all-links")
 
     lowest = equal.join(linked, equal.lowest == linked.node, "left").select("first", "second", F.coalesce("root", "lowest").alias("root"))
     found = sketches.join(lowest, ["first", "second"], "left")
