@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from math import comb
 
 import pytest
 
@@ -79,6 +80,15 @@ def test_pairs_inside_a_large_crowd_are_found(spark, monkeypatch):
     assert {row.doc_id: row.component_id for row in found} == expected
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85, 95, 100])
+def test_pairs_at_the_threshold_are_hardly_ever_missed(percent):
+    p, tokens = percent / 100, near_duplicates.TOKENS
+    chances = [comb(tokens, n) * p**n * (1 - p) ** (tokens - n) for n in range(tokens + 1)]
+    trees = near_duplicates.trees_for(percent)
+    assert sum(chance * (1 - (n / tokens) ** 3) ** trees for n, chance in enumerate(chances)) <= 2.5e-7
+    assert sum(chances[: near_duplicates.least_agreeing(percent)]) <= 2.5e-7
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert near_duplicates.near_duplicate_groups(none).count() == 0

@@ -22,7 +22,9 @@ documents of different groups that share rare shingles are paired.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -35,23 +37,39 @@ from tidemark.session import new_work_dir
 
 WORDS = 5
 TOKENS = 128
-# A pair of resemblance 0.85 shares a node of three tokens in one tree with probability 0.61; sixteen trees miss it
-# once in four million.
-TREES = 16
 FIRST_TOKENS = 3
-# Nodes of more documents are branched, by so many tokens at a time. Every token keeps a pair of resemblance 0.85 together in one child on average.
+# A pair at the threshold shares no first node once in four million times, and its signatures differ too much as rarely.
+# The number of trees and the least agreement of signatures follow from this.
+MISSED = 2.5e-7
+# Nodes of more documents are branched, by so many tokens at a time.
+# Every token keeps a pair at the threshold together in one child on average. Pairs that are parted in all trees are found
+# by their rarest shingles, so branching only saves work.
 LARGEST_NODE = 500
 MORE_TOKENS = 3
-SECOND_CHILD = 0.18
 DEEPEST = 6
 # Shingles are counted in so many buckets to tell rare ones from common ones. Any order finds all links; a good one pairs fewer documents.
 BUCKETS = 1 << 20
-# Signatures estimate resemblance with a deviation of 0.03 at 0.85; this far below the threshold none is missed.
-SLACK = 0.14
 
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
+def _agreement(percent: int) -> np.ndarray:
+    """The chance of each number of tokens in which two sets at the threshold agree."""
+    p = percent / 100
+    return np.array([comb(TOKENS, n) * p**n * (1 - p) ** (TOKENS - n) for n in range(TOKENS + 1)])
+
+
+def trees_for(percent: int) -> int:
+    """So many trees that a pair at the threshold shares a first node in one of them."""
+    chances, parted = _agreement(percent), 1 - (np.arange(TOKENS + 1) / TOKENS) ** FIRST_TOKENS
+    return bisect_left(range(1 << 20), -MISSED, lo=1, key=lambda trees: -float(chances @ parted**trees))
+
+
+def least_agreeing(percent: int) -> int:
+    """The number of tokens in which the signatures of a pair at the threshold agree at least."""
+    return int(np.searchsorted(np.cumsum(_agreement(percent)), MISSED, side="right"))
+
+
 def signature(hashes: np.ndarray) -> np.ndarray:
     """The 16-bit minwise tokens of a set that is not empty."""
     lowest = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
@@ -81,7 +99,7 @@ def _sketch(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return sketch
 
 
-def _nodes(batch: pa.RecordBatch, parents: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _nodes(batch: pa.RecordBatch, parents: np.ndarray | None, percent: int) -> Iterator[pa.RecordBatch]:
     """Nodes that documents reach from the nodes they are in, or their first nodes."""
     tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint16).reshape(-1, TOKENS).astype(np.uint64)
 
@@ -94,28 +112,34 @@ def _nodes(batch: pa.RecordBatch, parents: np.ndarray | None) -> Iterator[pa.Rec
 
     rows = np.arange(len(tokens))
     if parents is None:
-        for tree in range(TREES):
+        for tree in range(trees_for(percent)):
             node = mix(np.full(len(tokens), 1000 + tree, np.uint64))
             for _ in range(FIRST_TOKENS):
                 node = child(node, rows, 1)
             yield shaped(node, rows)
     else:
         for _ in range(MORE_TOKENS):
-            twice = (mix(parents ^ np.uint64(0x5BD1E995)) >> np.uint64(11)).astype(np.float64) / 2.0**53 < SECOND_CHILD
+            twice = (mix(parents ^ np.uint64(0x5BD1E995)) >> np.uint64(11)).astype(np.float64) / 2.0**53 < 100 / percent - 1
             both = np.concatenate([child(parents, rows, 1), child(parents[twice], rows[twice], 2)])
             parents, rows = both, np.concatenate([rows, rows[twice]])
         yield shaped(parents, rows)
 
 
-def _first_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _nodes(batch, None)
+def _first_nodes(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def first_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _nodes(batch, None, percent)
 
+    return first_nodes
 
-def _child_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            yield from _nodes(batch, batch.column("node").to_numpy().view(np.uint64))
+
+def _child_nodes(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def child_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield from _nodes(batch, batch.column("node").to_numpy().view(np.uint64), percent)
+
+    return child_nodes
 
 
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -175,6 +199,8 @@ def _may_meet(table: pa.Table, percent: int) -> Callable[[np.ndarray, np.ndarray
 
 
 def _compare_signatures(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    least = least_agreeing(percent)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches, "node"):
             nodes, ids = table.column("node").to_numpy(), table.column("doc_id").to_numpy()
@@ -190,7 +216,7 @@ def _compare_signatures(percent: int) -> Callable[[Iterator[pa.RecordBatch]], It
                     apart = apart[may_meet(apart, apart + ahead)]
                 for at in range(0, len(apart), 8192):
                     one = apart[at : at + 8192]
-                    near = one[np.count_nonzero(tokens[one] == tokens[one + ahead], axis=1) >= (percent / 100 - SLACK) * TOKENS]
+                    near = one[np.count_nonzero(tokens[one] == tokens[one + ahead], axis=1) >= least]
                     for i in near.tolist():
                         sets.join(i, i + ahead)
                     if len(near):
@@ -335,13 +361,13 @@ def _links_across(crowded: DataFrame, distinct: DataFrame, percent: int, folder:
     return _links(placed.join(distinct.select("doc_id", "tokens"), "doc_id"), crowded, percent, folder)
 
 
-def _small_nodes(distinct: DataFrame, folder: str) -> tuple[DataFrame, DataFrame | None]:
+def _small_nodes(distinct: DataFrame, percent: int, folder: str) -> tuple[DataFrame, DataFrame | None]:
     """``node`` and ``doc_id`` of every node that holds two documents or more, none of them larger than allowed.
 
     Also the ``doc_id`` of all documents that were in a larger node, if there are any. Some of their links may be in no node.
     """
     signatures = distinct.select("doc_id", "tokens")
-    level = signatures.mapInArrow(_first_nodes, "node bigint, doc_id bigint")
+    level = signatures.mapInArrow(_first_nodes(percent), "node bigint, doc_id bigint")
     small, crowded = [], None
     for depth in range(DEEPEST + 1):
         level = stored(level, f"{folder}/level-{depth}")
@@ -354,7 +380,7 @@ def _small_nodes(distinct: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
         if depth == 0:
             crowded = large.select("doc_id").distinct()
         if depth < DEEPEST:
-            level = large.join(signatures, "doc_id").select("node", "doc_id", "tokens").mapInArrow(_child_nodes, "node bigint, doc_id bigint")
+            level = large.join(signatures, "doc_id").select("node", "doc_id", "tokens").mapInArrow(_child_nodes(percent), "node bigint, doc_id bigint")
         else:
             # What still shares a node agrees in almost all tokens. Blocks of it are held together by one common member, which
             # finds most links; those between blocks are left to the search by rare shingles.
@@ -387,7 +413,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "d
     chosen = equal.select(F.col("lowest").alias("doc_id"), "first", "second")
     distinct = stored(sketches.join(chosen, ["doc_id", "first", "second"]).dropDuplicates(["doc_id", "first", "second"]), f"{folder}/distinct")
 
-    nodes, crowded = _small_nodes(distinct, folder)
+    nodes, crowded = _small_nodes(distinct, percent, folder)
     compared = nodes.join(distinct.select("doc_id", "tokens"), "doc_id")
     links = _links(compared, rows.withColumn("root", F.col("doc_id")), percent, folder)
     linked = connected_components(links, f"{folder}/links")
