@@ -121,7 +121,7 @@ def run_ingest_then_binned_percentiles(spark: SparkSession, base_dir: str) -> Da
     work = new_work_dir(spark, "create-run")
     report = tables.ingest_narrow(spark, _lines(spark, base_dir, "narrow_lines"), f"{work}/readings",
                                   f"{work}/rejections", REPORT_TIME, mode="overwrite")
-    return A.binned_percentiles(tables.read_table(spark, report.table_path))
+    return A.binned_percentiles(tables.read_table(spark, report.table_path), now=REPORT_TIME)
 
 
 def run_narrow_ingest_restart(spark: SparkSession, base_dir: str) -> DataFrame:
