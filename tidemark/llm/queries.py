@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, fingerprints, language, linear, near_duplicates, packing, page_text, personal_data
-from tidemark.llm import quality_net, quality_rules, token_files
+from tidemark.llm import pieces, quality_net, quality_rules, token_files
 from tidemark.llm.subwords import tokenizer_path
 from tidemark.session import new_work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 # How many labelled texts a classifier is trained on, for each label.
 TEXTS_PER_LABEL = 1500
@@ -42,6 +43,17 @@ def encode_and_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def encode_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's piece ids, begin and end included, and of the text that they decode to."""
+    found = pieces.encode_and_decode(documents_of(spark, sf_dir), tokenizer_path(PIECE_TOKENIZER))
+    return found.select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document; one fold is kept out of training to measure accuracy."""
     documents = documents_of(spark, sf_dir)
