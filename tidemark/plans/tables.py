@@ -125,7 +125,7 @@ def ingest_narrow_resumable(
     Returns the number of units processed in this call.
     """
     done: set[str] = set()
-    if _exists(spark, progress_path):
+    if path_exists(spark, progress_path):
         done = {r[0] for r in spark.read.schema("file_name string").json(progress_path).collect()}
     files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
     pending = [f for f in files if f not in done]
@@ -148,7 +148,7 @@ def ingest_narrow_resumable(
     return processed
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -273,7 +273,7 @@ def upsert_table(
     """
     staged = f"{staging or new_work_dir(spark, 'upsert-staging')}/table"
     # Spark adds this file when a write is complete; the merged dates are the last thing staged.
-    if not _exists(spark, f"{staged}/_SUCCESS"):
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
         mode = "overwrite" if replay_safe else "errorifexists"
         rows = valid_rows(requests, order, kind).cache()
         try:
