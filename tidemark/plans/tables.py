@@ -195,14 +195,18 @@ def request_rejections(
     ``seq, request_id, reason, existing_version``.
     """
     checked = kind.check(requests)
+    rows = _with_request_order(kind.to_rows(checked.filter(F.col("reason").isNull())), order, requests)
+    return _refused(checked, U.outcomes(stored, rows, order, shape=kind.shape))
+
+
+def _refused(checked: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Records that are invalid, and those that lost to another version."""
     invalid = checked.filter(F.col("reason").isNotNull()).select(
         "seq", "request_id", "reason", F.lit(None).cast("long").alias("existing_version")
     )
-    rows = _with_request_order(kind.to_rows(checked.filter(F.col("reason").isNull())), order, requests)
-    lost = U.outcomes(stored, rows, order, shape=kind.shape).filter(F.col("outcome").isin(U.STALE, U.CONFLICT)).select(
+    return invalid.unionByName(outcomes.filter(F.col("outcome").isin(U.STALE, U.CONFLICT)).select(
         "seq", "request_id", F.col("outcome").alias("reason"), "existing_version"
-    )
-    return invalid.unionByName(lost)
+    ))
 
 
 def valid_rows(requests: DataFrame, order: str | Sequence[str] = "seq", kind: TableKind = READINGS) -> DataFrame:
@@ -235,17 +239,6 @@ def touched_dates(rows: DataFrame) -> list:
     return [r[0] for r in with_date(rows).select("date").distinct().collect()]
 
 
-def changed_dates(before: DataFrame, after: DataFrame, columns: Sequence[str] = STORED_COLUMNS) -> list:
-    """Dates on which two versions of the same partitions hold different rows, by row counts and summed row hashes."""
-
-    def marks(rows: DataFrame, name: str) -> DataFrame:
-        row_hash = F.xxhash64(*columns).cast("decimal(20,0)")
-        return rows.groupBy("date").agg(F.struct(F.count(F.lit(1)), F.sum(row_hash)).alias(name))
-
-    both = marks(before, "old").join(marks(after, "new"), "date", "full")
-    return [row.date for row in both.filter(~F.col("old").eqNullSafe(F.col("new"))).select("date").collect()]
-
-
 def upsert_table(
     spark: SparkSession,
     table_path: str,
@@ -261,32 +254,38 @@ def upsert_table(
 
     A record and every stored row of its identity share a UTC date, so only
     the dates the records touch are read (a filter on the partition column,
-    pruned at planning time). Rejections (validation failures, stale and
-    conflicting versions) and the merged dates are written aside first; then
-    the dates that differ are swapped in. Replaying the same requests leaves
-    the table as it is.
+    pruned at planning time). Every record is judged once. What became of it
+    gives the rejections (validation failures, stale and conflicting versions)
+    and the dates with an inserted or replaced row. Only these are merged, staged
+    and swapped in. Replaying the same requests leaves the table as it is.
 
     With ``replay_safe`` and a ``staging`` folder of its own, a batch can be
     processed again after a stop at any point: before the staging was complete
     everything is done anew, afterwards only the swap is repeated. The
     outcome is never judged against a table that holds the batch already.
     """
-    staged = f"{staging or new_work_dir(spark, 'upsert-staging')}/table"
+    work = staging or new_work_dir(spark, "upsert-staging")
+    staged, judged = f"{work}/table", f"{work}/outcomes"
     # Spark adds this file when a write is complete; the merged dates are the last thing staged.
     if not path_exists(spark, f"{staged}/_SUCCESS"):
         mode = "overwrite" if replay_safe else "errorifexists"
-        rows = valid_rows(requests, order, kind).cache()
+        checked = kind.check(requests)
+        rows = _with_request_order(kind.to_rows(checked.filter(F.col("reason").isNull())), order, requests).cache()
         try:
             stored = read_stored(spark, table_path, kind.schema).filter(F.col("date").isin(touched_dates(rows)))
-            request_rejections(stored, requests, order, kind).write.mode(mode).parquet(rejections_path)
-            write_by_date(U.merge(stored, rows, order, kind.shape), staged, mode, whole=True)
+            found = U.outcomes(stored, rows, order, shape=kind.shape)
+            with_date(found).select("date", "seq", "request_id", "outcome", "existing_version").write.mode(mode).parquet(judged)
+            outcomes = spark.read.parquet(judged)
+            _refused(checked, outcomes).write.mode(mode).parquet(rejections_path)
+            accepted = outcomes.filter(F.col("outcome").isin(U.INSERTED, U.REPLACED))
+            in_changed = F.col("date").isin([row.date for row in accepted.select("date").distinct().collect()])
+            merged = U.merge(stored.filter(in_changed), with_date(rows).filter(in_changed), order, kind.shape)
+            write_by_date(merged, staged, mode, whole=True)
         finally:
             rows.unpersist()
     merged = read_stored(spark, staged, kind.schema)
-    dates = [row.date for row in merged.select("date").distinct().collect()]
-    changed = changed_dates(read_stored(spark, table_path, kind.schema).filter(F.col("date").isin(dates)), merged, kind.shape.columns) if dates else []
-    if changed:
-        write_by_date(merged.filter(F.col("date").isin(changed)), table_path, "overwrite")
+    if not merged.isEmpty():
+        write_by_date(merged, table_path, "overwrite")
 
 
 # --- Retention ----------------------------------------------------------------------------------------------------
@@ -350,5 +349,4 @@ def sweep_table(spark: SparkSession, name: str, now: dt.datetime | None = None,
     if fresh.isEmpty():
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (date = DATE'{cutoff_date.isoformat()}')")
     else:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        fresh.write.insertInto(name, overwrite=True)
+        fresh.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
