@@ -105,3 +105,8 @@ def test_sample_is_bounded_and_weighted(spark):
     found = linear.labelled_texts(documents, labels, "quality", 100)
     assert 120 < len(found) < 280 and not found.duplicated(["text", "label"]).any()
     assert abs((found.weight * found.label).sum() / found.weight.sum() - 0.9) < 0.01
+
+
+def test_signs_for_numbers_are_not_letters():
+    assert not any(map(language.has_letter, ["", "12 ½ ² ① _ -", "😀"]))
+    assert all(map(language.has_letter, ["½ a", "é", "字"]))

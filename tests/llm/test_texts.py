@@ -126,6 +126,12 @@ def test_every_row_keeps_its_columns(odd_documents, odd_texts, field):
         ("<pre>  k\n    m</pre>", "  k\n    m"),
         ("one<br>two &amp; &lt;three", "one\ntwo & <three"),
         ("<p>broken <<< </b></table> still", "broken <<< still"),
+        ("<head><title>t</title>Hello <b>you</b>", "Hello you"),
+        ("<head><meta name=a><b>bold</b> first", "bold first"),
+        ("<div>" * 250 + "<b>a</b><script>no()</script><style>no</style> b<p hidden>no<i>no</i></p>" + "</div>" * 250 + "c", "a b\nc"),
+        ("<span aria-hidden=true>shown</span> <textarea>typed</textarea>", "shown typed"),
+        ("<select><option>one<option selected>two</select> <select><optgroup><option>x<option>y</select>", "two x"),
+        ("<table><tr><td colspan=2>both columns<td>z<tr><td>1<td>22<td>3</table>", "both columns  z\n1  22  3"),
     ],
 )
 def test_layout(html, text):

@@ -24,7 +24,12 @@ BITS = 15
 BUCKETS = 1 << BITS
 WIDTHS = (1, 2, 3)
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+# Letters, and fractions and other signs that stand for numbers.
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    return any(found.group().isalpha() for found in _MAYBE_LETTER.finditer(text))
 
 
 def _grams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +56,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0
         chances = softmax(self.scores(text) / self.temperature)
         best = int(chances.argmax())

@@ -11,6 +11,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +19,9 @@ from pyspark.sql import types as T
 
 # Elements without content, elements that are never shown, and elements that stand on lines of their own.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title iframe object svg canvas audio video datalist select textarea".split())
+HIDDEN = frozenset("head script style template noscript title iframe object canvas audio video datalist desc defs metadata".split())
+# All that can stand in the head of a page; anything else ends it.
+HEAD_ONLY = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure fieldset hr".split())
 BLOCKS = SPACED | frozenset(
     "html body article aside section nav header footer main div address form li dt dd figcaption legend details summary tr caption center".split()
@@ -40,8 +43,9 @@ IMPLIED_END = {
 _ENDS_PARAGRAPH = BLOCKS - {"html", "body", "tr", "caption", "summary", "legend"}
 _STYLE_HIDES = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-# Deeper elements are attached to their ancestor at this depth, so that rendering never runs out of stack.
+# Deeper elements put what they hold into their ancestor at this depth, so that rendering never runs out of stack.
 DEEPEST = 200
+MOST_COLUMNS = 1000
 
 
 class Element:
@@ -54,7 +58,7 @@ class Element:
 
     def shown(self) -> bool:
         get = self.attributes.get
-        hidden = "hidden" in self.attributes or get("aria-hidden") == "true" or _STYLE_HIDES.search(get("style") or "")
+        hidden = "hidden" in self.attributes or _STYLE_HIDES.search(get("style") or "")
         return self.tag not in HIDDEN and not hidden
 
 
@@ -80,13 +84,16 @@ class TreeBuilder(HTMLParser):
             return
         if tag in _ENDS_PARAGRAPH:
             self.close_up_to({"p"}, {"td", "th", "table", "button", "object"})
-        if self.open[-1].tag == "head" and tag in BLOCKS:
+        if self.open[-1].tag == "head" and tag not in HEAD_ONLY:
             self.open.pop()
         if tag in IMPLIED_END:
             self.close_up_to(*IMPLIED_END[tag])
         element = Element(tag, dict(attrs))
-        self.open[-1].inside.append(element)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        if tag not in VOID and len(self.open) >= DEEPEST and element.shown():
+            element.inside = self.open[-1].inside
+        else:
+            self.open[-1].inside.append(element)
+        if tag not in VOID:
             self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
@@ -94,6 +101,8 @@ class TreeBuilder(HTMLParser):
         self.close_up_to({tag}, limits)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         self.open[-1].inside.append(data)
 
 
@@ -133,9 +142,18 @@ class Page:
             self.gap = 1
 
 
+def columns_of(cell: Element) -> int:
+    """How many columns a cell takes."""
+    span = cell.attributes.get("colspan") or ""
+    return min(max(int(span), 1), MOST_COLUMNS) if span.isascii() and span.isdigit() and len(span) < 9 else 1
+
+
 def table_lines(table: Element) -> list[str]:
-    """Rows with their cells in columns; a column is as wide as its widest cell of at most 40 characters."""
-    rows: list[list[str]] = []
+    """Rows with their cells in columns; a column is as wide as its widest cell of at most 40 characters.
+
+    A cell that spans columns takes the room of all of them.
+    """
+    rows: list[list[tuple[int, int, str]]] = []
     above: list[str] = []
 
     def gather(element: Element) -> None:
@@ -147,7 +165,8 @@ def table_lines(table: Element) -> list[str]:
                 continue
             elif part.tag == "tr":
                 cells = [c for c in part.inside if isinstance(c, Element) and c.shown()]
-                rows.append([" ".join(" / ".join(lines_of(cell)).split()) for cell in cells])
+                ends = list(accumulate(map(columns_of, cells), initial=0))
+                rows.append([(a, b, " ".join(" / ".join(lines_of(cell)).split())) for a, b, cell in zip(ends, ends[1:], cells)])
                 above.extend(_SPACE.sub(" ", t).strip(" ") for t in part.inside if isinstance(t, str) and t.strip())
             elif part.tag in ("thead", "tbody", "tfoot", "colgroup", "form"):
                 gather(part)
@@ -155,8 +174,12 @@ def table_lines(table: Element) -> list[str]:
                 above.extend(lines_of(part))
 
     gather(table)
-    widths = [max((width(r[i]) for r in rows if i < len(r) and width(r[i]) <= 40), default=0) for i in range(max(map(len, rows), default=0))]
-    lines = ["  ".join(cell + " " * (size - width(cell)) for cell, size in zip(row, widths)).rstrip() for row in rows]
+    widths = [0] * max((row[-1][1] for row in rows if row), default=0)
+    for first, end, text in chain.from_iterable(rows):
+        if end - first == 1 and width(text) <= 40:
+            widths[first] = max(widths[first], width(text))
+    room = lambda first, end: sum(widths[first:end]) + 2 * (end - first - 1)
+    lines = ["  ".join(text + " " * (room(first, end) - width(text)) for first, end, text in row).rstrip() for row in rows]
     return above + [line for line in lines if line]
 
 
@@ -176,6 +199,10 @@ def lay_out(element: Element, page: Page, marker: str = "") -> None:
         elif part.tag == "img":
             if part.attributes.get("alt"):
                 page.add(f" {part.attributes['alt']} ")
+        elif part.tag == "select":
+            options = [option for option in options_of(part) if option.shown()]
+            for option in [option for option in options if "selected" in option.attributes] or options[:1]:
+                page.add(" ".join(texts_of(option)))
         elif part.tag == "table":
             page.end_line(gap)
             page.add_lines(table_lines(part))
@@ -198,6 +225,13 @@ def lay_out(element: Element, page: Page, marker: str = "") -> None:
                 page.end_line(gap)
 
 
+def options_of(element: Element) -> Iterator[Element]:
+    """The choices of a list, of which a page shows the selected ones or else the first."""
+    for part in element.inside:
+        if isinstance(part, Element):
+            yield from [part] if part.tag == "option" else options_of(part)
+
+
 def texts_of(element: Element) -> Iterator[str]:
     """All visible text of an element as it stands."""
     for part in element.inside:
