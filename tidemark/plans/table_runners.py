@@ -125,18 +125,14 @@ def run_ingest_then_binned_percentiles(spark: SparkSession, base_dir: str) -> Da
 
 
 def run_narrow_ingest_restart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Resumable narrow ingest: stopped after one unit, resumed, then run once more (a no-op)."""
+    """Resumable narrow ingest: stopped inside a file, resumed, then run once more (which changes nothing)."""
     work = new_work_dir(spark, "narrow-resume")
     lines = _lines(spark, base_dir, "narrow_lines")
     paths = (f"{work}/readings", f"{work}/rejections", f"{work}/progress")
-    tables.ingest_narrow_resumable(spark, lines, *paths, REPORT_TIME, max_units=1)
-    tables.ingest_narrow_resumable(spark, lines, *paths, REPORT_TIME)
-    tables.ingest_narrow_resumable(spark, lines, *paths, REPORT_TIME)
-    return spark.read.schema(
-        "file_name string, line_no bigint, region string, province string, factory string, measure_name string, "
-        "time timestamp, measure_value_double double, measure_value_varchar string, measure_value_bigint bigint, "
-        "measure_value_boolean boolean, date date"
-    ).parquet(paths[0]).select(*NARROW_OUTPUT)
+    tables.ingest_narrow_resumable(spark, lines, *paths, REPORT_TIME, max_blocks=1, block_lines=1_000)
+    for _ in range(2):
+        tables.ingest_narrow_resumable(spark, lines, *paths, REPORT_TIME, block_lines=1_000)
+    return tables.read_table(spark, paths[0], NARROW_OUTPUT)
 
 
 # --- Write requests ------------------------------------------------------------------------------------------------

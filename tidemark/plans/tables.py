@@ -105,47 +105,43 @@ def ingest_wide(
     return IngestReport(table_path, rejections_path, _count(spark, table_path), _count(spark, rejections_path))
 
 
+# Lines of a file that are loaded or left out together.
+BLOCK_LINES = 100_000
+
+
 def ingest_narrow_resumable(
-    spark: SparkSession,
-    lines: DataFrame,
-    table_path: str,
-    rejections_path: str,
-    progress_path: str,
-    now: dt.datetime,
-    files_per_unit: int = 4,
-    max_units: int | None = None,
+    spark: SparkSession, lines: DataFrame, table_path: str, rejections_path: str, progress_path: str, now: dt.datetime,
+    max_blocks: int | None = None, block_lines: int = BLOCK_LINES,
 ) -> int:
-    """Narrow ingest in units of files that can stop and resume without loss or duplication.
-
-    Each unit's rows land in partitions ``(date, file_name)`` written with
-    dynamic overwrite, so repeating a unit replaces exactly its own output.
-    A unit is recorded in ``progress_path`` only after its writes commit; a
-    restart skips recorded files, and a run with nothing left changes
-    nothing. A restart must be given the same ``now``. ``max_units`` stops after that many units (a planned stop).
-    Returns the number of units processed in this call.
+    """Load the lines that no earlier call has loaded, however many files they are in, and whether or not one was begun.
+
+    Each call is one load: it first stores which blocks of which files it takes, then writes their rows into partitions of
+    its own, and last records that it is complete. After a stop the next call finds the incomplete load and writes the
+    same partitions again, so no row is missing or doubled. Files may arrive later, but grow only by whole blocks.
+    ``max_blocks`` ends a load early (a planned stop). All calls must be given the same ``now`` and ``block_lines``.
+    Returns the number of blocks loaded; 0 if nothing was left.
     """
-    done: set[str] = set()
-    if path_exists(spark, progress_path):
-        done = {r[0] for r in spark.read.schema("file_name string").json(progress_path).collect()}
-    files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
-    pending = [f for f in files if f not in done]
-    units = [pending[i:i + files_per_unit] for i in range(0, len(pending), files_per_unit)]
-    processed = 0
-    for unit in units:
-        if max_units is not None and processed >= max_units:
-            break
-        part = lines.filter(F.col("file_name").isin(unit))
-        parsed = narrow_csv.parse_narrow(part, now)
-        accepted = with_date(narrow_csv.accepted_rows(parsed))
-        (accepted.hint("rebalance", "date", "file_name").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("date", "file_name").parquet(table_path))
-        (narrow_csv.rejected_lines(parsed).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(rejections_path))
-        spark.createDataFrame([(f,) for f in unit], "file_name string").coalesce(1).write.mode("append").json(
-            progress_path
-        )
-        processed += 1
-    return processed
+    plans, complete = f"{progress_path}/plans", f"{progress_path}/complete"
+    known = lambda path, schema: spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    planned = known(plans, "file_name string, block bigint, load int")
+    last = planned.agg(F.max("load")).first()[0] or 0
+    blocks = lines.withColumn("block", F.floor(F.col("line_no") / block_lines))
+    load = last
+    if not last or path_exists(spark, f"{complete}/load={last}/_SUCCESS"):
+        left = blocks.select("file_name", "block").distinct().join(planned, ["file_name", "block"], "left_anti")
+        load, left = last + 1, left.orderBy("file_name", "block").limit(max_blocks) if max_blocks else left
+        left.withColumn("load", F.lit(load)).write.mode("append").partitionBy("load").parquet(plans)
+    taken = known(plans, planned.schema).filter(F.col("load") == load).select("file_name", "block")
+    count = taken.count()
+    if count:
+        parsed = narrow_csv.parse_narrow(blocks.join(taken, ["file_name", "block"], "left_semi").select(*lines.columns), now)
+        for rows, path, parts in (
+            (with_date(narrow_csv.accepted_rows(parsed)), table_path, ["date", "load"]), (narrow_csv.rejected_lines(parsed), rejections_path, ["load"])
+        ):
+            rows = rows.withColumn("load", F.lit(load))
+            rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+        spark.range(0).write.mode("overwrite").parquet(f"{complete}/load={load}")
+    return count
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
