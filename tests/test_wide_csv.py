@@ -74,3 +74,13 @@ def test_file_counts(spark):
     rejected = sum(1 for _, reason, _ in CASES if reason not in (None, "header", "blank"))
     assert [(c.file_name, c.lines, c.accepted, c.rejected) for c in counts] == [("w.csv", len(CASES), accepted,
                                                                                   rejected)]
+
+
+def test_a_short_header_refuses_its_own_file_only(spark):
+    line = f"{DIMS},shoes,,,"
+    rows = [("good.csv", 0, HEADER), ("good.csv", 1, line), ("short.csv", 0, "store,country"), ("short.csv", 1, line), ("empty.csv", 0, ""), ("empty.csv", 1, line)]
+    for files in (("good.csv", "short.csv", "empty.csv"), ("short.csv",)):
+        lines = spark.createDataFrame([row for row in rows if row[0] in files], "file_name string, line_no long, line string")
+        parsed = wide_csv.parse_wide(lines, NOW)
+        assert {row.file_name: row.reason for row in parsed.collect()} == {f: None if f == "good.csv" else "bad_header" for f in files}
+        assert [row.search_term for row in wide_csv.accepted_records(parsed).collect()] == ["shoes"] * ("good.csv" in files)

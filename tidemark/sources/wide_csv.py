@@ -8,6 +8,7 @@ null. Each data line becomes one record with ``time = now - 50 ms * line_no``.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 from collections.abc import Callable, Iterable
 
@@ -28,6 +29,7 @@ DEFAULT_HEADER = (
     "amount",
 )
 
+BAD_HEADER = "bad_header"
 MALFORMED = "malformed_line"
 NO_MEASURES = "no_measures"
 BAD_VALUE = "bad_value"
@@ -52,19 +54,10 @@ def is_blank(line: Column) -> Column:
 
 
 def header_names(lines: DataFrame) -> dict[str, list[str]]:
-    """Field names by header text (line 0 of the files). Files that share a header count once."""
+    """Field names by header text (line 0 of the files), none for a header that is too short. Equal headers count once."""
     headers = [r[0] for r in lines.filter(F.col("line_no") == 0).select("line").distinct().collect()]
-    names = {header: _split_header(header)[:WIDE_FIELDS] for header in sorted(headers)}
-    for found in names.values():
-        if len(found) < WIDE_FIELDS:
-            raise ValueError(f"header names {len(found)} fields, expected {WIDE_FIELDS}")
-    return names
-
-
-def _split_header(text: str) -> list[str]:
-    import csv
-
-    return next(csv.reader([text]))
+    split = {header: next(csv.reader([header]), [])[:WIDE_FIELDS] for header in sorted(headers)}
+    return {header: names if len(names) == WIDE_FIELDS else [] for header, names in split.items()}
 
 
 def parse_wide(lines: DataFrame, now: dt.datetime | None = None, names: list[str] | None = None) -> DataFrame:
@@ -72,12 +65,15 @@ def parse_wide(lines: DataFrame, now: dt.datetime | None = None, names: list[str
 
     Output: ``file_name, line_no, <6 dimensions>, measure_name, time, <3 text measures>, <number>, reason``. Columns
     are named by ``names``, or else by each file's own header; a name that a file's header lacks is null in its rows.
+    All lines of a file whose header is too short are refused; other files are not affected.
     """
-    headers = {} if names else header_names(lines)
+    found_headers = {} if names else header_names(lines)
+    headers = {text: fields for text, fields in found_headers.items() if fields}
+    short = [text for text in found_headers if text not in headers]
     named = list(headers.values()) or [names or list(DEFAULT_HEADER)]
     data = lines.filter((F.col("line_no") != 0) & ~is_blank(F.col("line")))
     header = F.lit(None)
-    if len(named) > 1:
+    if len(named) > 1 or short:
         own = lines.filter(F.col("line_no") == 0).select("file_name", F.col("line").alias("_h")).dropDuplicates(["file_name"])
         data, header = data.join(own, "file_name", "left"), F.col("_h")
     staged = data.select("file_name", "line_no", header.alias("_h"), split_quoted(F.col("line")).alias("_f"))
@@ -91,7 +87,8 @@ def parse_wide(lines: DataFrame, now: dt.datetime | None = None, names: list[str
     no_measures = measures[0].isNull() & measures[1].isNull() & measures[2].isNull() & measures[3].isNull()
     amount = parse_double(measures[3])
     reason = (
-        F.when(F.size(f) < WIDE_FIELDS, F.lit(MALFORMED))
+        F.when(F.col("_h").isin(short), F.lit(BAD_HEADER))
+        .when(F.size(f) < WIDE_FIELDS, F.lit(MALFORMED))
         .when(no_measures, F.lit(NO_MEASURES))
         .when(measures[3].isNotNull() & amount.isNull(), F.lit(BAD_VALUE))
     )
