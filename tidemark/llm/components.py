@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,18 +18,17 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     Each step points the neighbours of a node to the smallest of them, first the
     larger neighbours, then the smaller ones. The graph shrinks to one star for
     each component in a number of steps that grows with the logarithm of its size.
-    Minima are added up before the shuffle, so a node with many edges is no hot spot.
+    A step deals the edges out twice and never makes more of them.
     """
-    now = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct(), f"{folder}/0")
-    before, step = None, 0
+    least = F.min("b").over(Window.partitionBy("a"))
+    now, step = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct(), f"{folder}/0"), 0
     while True:
-        state = now.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("mark")).first()
-        if state == before or not state.n:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(now.select("b", "b").distinct())
-        before, step = state, step + 1
         both = now.union(now.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        now = stored(small.select("e.a", "e.b").filter("a != b").distinct(), f"{folder}/{step}")
+        # In a star, the centre is smaller than all its neighbours, and every other node has the centre alone.
+        reach = both.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+        if not reach.agg(F.bool_or(F.expr("low < a and low < high"))).first()[0]:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(now.select("b", "b")).distinct()
+        step += 1
+        large = both.withColumn("m", F.least("a", least)).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = large.repartition("a").distinct().withColumn("m", least)
+        now = stored(small.select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b")), f"{folder}/{step}")

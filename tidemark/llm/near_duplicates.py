@@ -49,6 +49,8 @@ MORE_TOKENS = 3
 DEEPEST = 6
 # Shingles are counted in so many buckets to tell rare ones from common ones. Any order finds all links; a good one pairs fewer documents.
 BUCKETS = 1 << 20
+# Texts that no comparison needs are told by a bitmap of so many bits (8 MB) before they are shuffled.
+BITMAP = 1 << 26
 
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -272,6 +274,17 @@ def _compare_sets(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return compare
 
 
+def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``doc_id`` is in ``wanted``, and few others. Only a bitmap of fixed size is sent to the rows."""
+    width = 8 * 4096  # bits in one value of bitmap_construct_agg
+    place = lambda: F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP))
+    places = wanted.select(F.floor(place() / width).alias("_block"), (place() % width).alias("_bit")).repartition("_block")
+    bitmaps = places.groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    found = rows.withColumn("_block", F.floor(place() / width)).withColumn("_bit", place() % width).join(F.broadcast(bitmaps), "_block")
+    byte = "cast(conv(hex(substring(_bits, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int)"
+    return found.filter(f"getbit({byte}, cast(_bit % 8 as int)) = 1").select(rows.columns)
+
+
 def _links(placed: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame:
     """Links between documents of different roots (``doc_id``, ``root``, ``text``) that share a node."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -285,8 +298,9 @@ def _links(placed: DataFrame, texts: DataFrame, percent: int, folder: str) -> Da
     large = sized.filter(F.col("size") > LARGEST_NODE).select(F.col("node").alias("a"))
     within = met.join(large, "a", "left_semi").select(F.xxhash64("node", "b").alias("part"), "a", "b")
     parts = whole.union(within.select("part", "a")).union(within.select("part", "b").distinct())
-    parted = parts.join(texts, "doc_id").repartition(partitions, "part").sortWithinPartitions("part", "doc_id")
-    return parted.mapInArrow(_compare_sets(percent), "a bigint, b bigint").distinct()
+    needed = _likely_among(texts, groups.select(F.col("node").alias("doc_id")))
+    parted = parts.join(needed, "doc_id").repartition(partitions, "part").sortWithinPartitions("part", "doc_id")
+    return parted.mapInArrow(_compare_sets(percent), "a bigint, b bigint")
 
 
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -378,7 +392,7 @@ def _small_nodes(distinct: DataFrame, percent: int, folder: str) -> tuple[DataFr
         if large.isEmpty():
             break
         if depth == 0:
-            crowded = large.select("doc_id").distinct()
+            crowded = stored(large.select("doc_id").distinct(), f"{folder}/in-large")
         if depth < DEEPEST:
             level = large.join(signatures, "doc_id").select("node", "doc_id", "tokens").mapInArrow(_child_nodes(percent), "node bigint, doc_id bigint")
         else:
@@ -402,7 +416,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "d
     ``percent`` of all their shingles. A text of fewer than five words has one
     shingle. A null text or one without words has none and is linked with nothing. Keys are
     integers; rows with a null key are left out. Rows that repeat a key are
-    returned each and share a component only if they are linked. Other columns are not read.
+    returned each, with the component of their own text. Other columns are not read.
     """
     folder = new_work_dir(documents.sparkSession, "near-duplicates")
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).filter("doc_id is not null")
@@ -420,7 +434,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "d
     if crowded is not None:
         linked = stored(linked, f"{folder}/linked")
         roots = crowded.join(linked, crowded.doc_id == linked.node, "left").select("doc_id", F.coalesce("root", "doc_id").alias("root"))
-        texts = stored(rows.join(roots, "doc_id"), f"{folder}/crowded")
+        texts = stored(_likely_among(rows, crowded).join(roots, "doc_id"), f"{folder}/crowded")
         across = stored(_links_across(texts, distinct, percent, f"{folder}/across"), f"{folder}/across/links")
         if not across.isEmpty():
             linked = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).union(across), f"{folder}/all-links")
