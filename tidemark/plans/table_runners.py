@@ -13,13 +13,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.render import render_rows
 from tidemark.functions.time import time_between
 from tidemark.operators import multi_measure, series, shop
 from tidemark.operators import upsert as U
 from tidemark.plans import analyses as A
-from tidemark.plans import tables
+from tidemark.plans import open_table, tables
 from tidemark.plans.runners import REPORT_TIME
 from tidemark.session import ensure_utc, new_work_dir
 from tidemark.sources import export as X
@@ -227,6 +228,25 @@ def run_multi_measure_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_table(spark, f"{work}/metrics", kind.shape.columns)
 
 
+# Every column that sensors, counters and the shop send, in the order of the report.
+OPEN_TABLE_COLUMNS = (
+    "region string, province string, factory string, line string, store string, country string, channel string, shopper string, "
+    "session string, action string, measure_name string, time timestamp, version bigint, measure_value_double double, "
+    "measure_value_varchar string, measure_value_bigint bigint, measure_value_boolean boolean, search_term string, product string, "
+    "promo string, amount double"
+)
+
+
+def run_open_columns_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One table without fixed columns, filled by sensors, counters and the shop in turn; refusals are stored by writer."""
+    ensure_utc(spark)
+    work = new_work_dir(spark, "open-table")
+    writers = {"write_requests": open_table.single_values, "counter_updates": open_table.single_values, "metric_requests": open_table.several_values}
+    for name, read in writers.items():
+        open_table.upsert_open_table(spark, f"{work}/table", load_table(spark, base_dir, name), f"{work}/refused/writer={name}", read)
+    return open_table.read_open_table(spark, f"{work}/table").to(T.StructType.fromDDL(OPEN_TABLE_COLUMNS))
+
+
 # --- Reports over whole tables ------------------------------------------------------------------------------------
 
 

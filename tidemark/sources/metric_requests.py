@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.values import parse_double
+from tidemark.functions.values import VALUE_TYPES, parse_double, value_converts
 from tidemark.sources.write_requests import (
     BAD_VALUE, DUPLICATE_DIMENSION, MALFORMED, UNKNOWN_TYPE, milliseconds_to_time, unusable_time,
 )
@@ -35,11 +35,12 @@ def _all_known(names: Column, known: tuple[str, ...]) -> Column:
     return F.coalesce(F.forall(names, lambda name: name.isin(*known)), F.lit(False))
 
 
-def check_metric_records(requests: DataFrame) -> DataFrame:
+def check_metric_records(requests: DataFrame, any_name: bool = False) -> DataFrame:
     """Records without their absent dimensions and measures, and the ``reason`` why one cannot be stored, or null.
 
     A dimension without a value and a measure with a missing or empty value count as absent. A name that the table has
-    no column for makes a record malformed, since it could not be kept whole.
+    no column for makes a record malformed, since it could not be kept whole. With ``any_name`` other names are allowed,
+    and their measures may have any type.
     """
     present = requests.select(
         "seq",
@@ -56,16 +57,16 @@ def check_metric_records(requests: DataFrame) -> DataFrame:
         | (F.size(dimensions) == 0)
         | (F.size(measures) == 0)
         | unusable_time(F.col("time"))
-        | ~_all_known(dimensions, METRIC_DIMENSIONS)
-        | ~_all_known(measures, TEXT_MEASURES + NUMBER_MEASURES)
     )
+    if not any_name:
+        malformed |= ~_all_known(dimensions, METRIC_DIMENSIONS) | ~_all_known(measures, TEXT_MEASURES + NUMBER_MEASURES)
 
     def wrong_type(measure: Column) -> Column:
-        expected = F.when(measure["name"].isin(*NUMBER_MEASURES), "DOUBLE").otherwise("VARCHAR")
-        return ~measure["type"].eqNullSafe(expected)
+        expected = F.when(measure["name"].isin(*NUMBER_MEASURES), "DOUBLE").when(measure["name"].isin(*TEXT_MEASURES), "VARCHAR")
+        return F.coalesce(measure["type"] != expected, ~measure["type"].isin(*VALUE_TYPES), F.lit(True))
 
     def wrong_value(measure: Column) -> Column:
-        return measure["name"].isin(*NUMBER_MEASURES) & parse_double(measure["value"]).isNull()
+        return ~value_converts(measure["value"], measure["type"])
 
     reason = (
         F.when(malformed, MALFORMED)
