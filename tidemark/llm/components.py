@@ -18,10 +18,11 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     Each step points the neighbours of a node to the smallest of them, first the
     larger neighbours, then the smaller ones. The graph shrinks to one star for
     each component in a number of steps that grows with the logarithm of its size.
-    A step deals the edges out twice and never makes more of them.
+    A step deals the edges out twice and never makes more of them. ``edges`` are
+    read more than once, so they should be stored; they may repeat.
     """
     least = F.min("b").over(Window.partitionBy("a"))
-    now, step = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct(), f"{folder}/0"), 0
+    now, step = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b"), 0
     while True:
         both = now.union(now.select("b", "a"))
         # In a star, the centre is smaller than all its neighbours, and every other node has the centre alone.

@@ -45,8 +45,8 @@ MISSED = 2.5e-7
 # Every token keeps a pair at the threshold together in one child on average. Pairs that are parted in all trees are found
 # by their rarest shingles, so branching only saves work.
 LARGEST_NODE = 500
-MORE_TOKENS = 3
-DEEPEST = 6
+MORE_TOKENS = 6
+DEEPEST = 3
 # Shingles are counted in so many buckets to tell rare ones from common ones. Any order finds all links; a good one pairs fewer documents.
 BUCKETS = 1 << 20
 # Texts that no comparison needs are told by a bitmap of so many bits (8 MB) before they are shuffled.
@@ -422,14 +422,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "d
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).filter("doc_id is not null")
     sketched = "doc_id bigint, n_shingles bigint, first bigint, second bigint, tokens binary"
     sketches = stored(rows.mapInArrow(_sketch(percent), sketched), f"{folder}/sketches")
-    equal = sketches.filter("n_shingles > 0").groupBy("first", "second", "n_shingles").agg(F.min("doc_id").alias("lowest"))
-    equal = stored(equal, f"{folder}/equal")
-    chosen = equal.select(F.col("lowest").alias("doc_id"), "first", "second")
-    distinct = stored(sketches.join(chosen, ["doc_id", "first", "second"]).dropDuplicates(["doc_id", "first", "second"]), f"{folder}/distinct")
+    equal = sketches.filter("n_shingles > 0").groupBy("first", "second", "n_shingles")
+    distinct = stored(equal.agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens")), f"{folder}/distinct")
 
     nodes, crowded = _small_nodes(distinct, percent, folder)
     compared = nodes.join(distinct.select("doc_id", "tokens"), "doc_id")
-    links = _links(compared, rows.withColumn("root", F.col("doc_id")), percent, folder)
+    links = stored(_links(compared, rows.withColumn("root", F.col("doc_id")), percent, folder), f"{folder}/links-found")
     linked = connected_components(links, f"{folder}/links")
     if crowded is not None:
         linked = stored(linked, f"{folder}/linked")
@@ -439,6 +437,6 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "d
         if not across.isEmpty():
             linked = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).union(across), f"{folder}/all-links")
 
-    lowest = equal.join(linked, equal.lowest == linked.node, "left").select("first", "second", F.coalesce("root", "lowest").alias("root"))
+    lowest = distinct.join(linked, distinct.doc_id == linked.node, "left").select("first", "second", F.coalesce("root", "doc_id").alias("root"))
     found = sketches.join(lowest, ["first", "second"], "left")
     return found.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
