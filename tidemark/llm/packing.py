@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.subwords import pack_ids, subword_encoder
+from tidemark.llm.subwords import CACHE_UNITS, pack_ids, subword_encoder
 
 # Pieces that are packed together in one task. A share leaves its last few sequences part empty, so larger shares
 # pack tighter; this size loses less than one sequence in a thousand.
@@ -66,17 +66,19 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
 
 def cut_pieces(
-    documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, key: str = "doc_id", text: str = "text"
+    documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, key: str = "doc_id", text: str = "text",
+    most_cached: int = CACHE_UNITS,
 ) -> DataFrame:
     """Every whole text as ids with ``end_id`` after them, cut only where it exceeds ``capacity``.
 
     Returns ``key``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids`` (binary,
     little-endian unsigned 32-bit). A null or empty text gives one piece with the end id. Other columns are not read.
+    Each worker keeps the ids of at most about ``most_cached`` distinct words.
     """
     end, kind = pack_ids([end_id]), documents.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = subword_encoder(tokenizer, False)
+        encoder = subword_encoder(tokenizer, False, most_cached)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, fingerprints, language, linear, near_duplicates, packing, page_text, personal_data
 from tidemark.llm import pieces, quality_net, quality_rules, token_files
-from tidemark.llm.subwords import tokenizer_path
+from tidemark.llm.subwords import CACHE_UNITS, tokenizer_path
 from tidemark.session import new_work_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -133,7 +133,7 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack_into_sequences(documents_of(spark, sf_dir))
 
 
-def pack_into_sequences(documents: DataFrame) -> DataFrame:
-    pieces = packing.cut_pieces(documents, tokenizer_path(WORD_TOKENIZER), end_id=0, capacity=SEQUENCE_TOKENS)
+def pack_into_sequences(documents: DataFrame, most_cached: int = CACHE_UNITS) -> DataFrame:
+    pieces = packing.cut_pieces(documents, tokenizer_path(WORD_TOKENIZER), end_id=0, capacity=SEQUENCE_TOKENS, most_cached=most_cached)
     described = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(described, documents.count(), SEQUENCE_TOKENS)

@@ -51,9 +51,10 @@ class SubwordEncoder:
 
     ``keeps_space`` is true for byte-level vocabularies, in which a space
     belongs to the word after it, and false for those that drop white space.
+    The cache of distinct units starts afresh beyond ``most_cached``: fewer take less memory and more time.
     """
 
-    def __init__(self, path: str, keeps_space: bool):
+    def __init__(self, path: str, keeps_space: bool, most_cached: int = CACHE_UNITS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -63,6 +64,7 @@ class SubwordEncoder:
         self.model = self.tokenizer.model
         self.alphabet = byte_alphabet()
         self.keeps_space = keeps_space
+        self.most_cached = most_cached
         self.known: dict[str, bytes] = {"": b""}
 
     def units(self, text: str) -> list[str]:
@@ -107,7 +109,7 @@ class SubwordEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text (null: none), equal to encoding it whole without special tokens added."""
-        if len(self.known) > CACHE_UNITS:
+        if len(self.known) > self.most_cached:
             self.known = {"": b""}
         known, encoded = self.known, []
         for text in texts:
@@ -122,6 +124,6 @@ class SubwordEncoder:
 
 
 @lru_cache(maxsize=4)
-def subword_encoder(path: str, keeps_space: bool) -> SubwordEncoder:
+def subword_encoder(path: str, keeps_space: bool, most_cached: int = CACHE_UNITS) -> SubwordEncoder:
     """One encoder for each worker process, so its cache serves all tasks that run there."""
-    return SubwordEncoder(path, keeps_space)
+    return SubwordEncoder(path, keeps_space, most_cached)
