@@ -15,6 +15,9 @@ from tidemark.llm import language, linear, near_duplicates, personal_data, quali
 from tidemark.llm.queries import TEXTS_PER_LABEL, pack_into_sequences
 from tidemark.session import new_work_dir
 
+# Workers still hold memory from the earlier stages when texts are encoded, so each keeps the ids of fewer words.
+CACHED_WORDS = 250_000
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject. Null texts count as empty and go."""
@@ -44,8 +47,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in training sequences."""
-    return pack_into_sequences(docs)
+    """Place every document in training sequences. A null text counts as empty and takes one place."""
+    return pack_into_sequences(docs, CACHED_WORDS)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
