@@ -8,7 +8,7 @@ no watermark: Spark keeps one state row per output key (per bin, group or
 hour) and, in ``update`` mode, emits the keys each micro-batch changed. The
 ``foreachBatch`` sink replaces those keys in a date-partitioned table, which
 is idempotent when a batch is replayed after a restart. State size equals
-the output size; on a cluster use the RocksDB state store provider.
+the output size and is kept on disk.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from tidemark.operators import gapfill
 from tidemark.operators.rollup import PERCENTILE_ACCURACY
 from tidemark.plans import analyses as A
 from tidemark.plans import tables
+from tidemark.session import keep_state_on_disk
 from tidemark.sources import narrow_csv
 from tidemark.sources.write_requests import WRITE_REQUESTS_SCHEMA
 from tidemark.sources.readings import READINGS_COLUMNS, READINGS_SCHEMA
@@ -32,16 +33,22 @@ from tidemark.streaming.sinks import BatchLedger, append_new_rows, replace_keys,
 VALUE = "measure_value_double"
 
 
-def readings_source(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+# A batch takes files up to this size together: each batch rewrites what it touches, so many small ones cost most.
+BATCH_BYTES = 1 << 30
+
+
+def readings_source(spark: SparkSession, folder: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """A stream of readings from Parquet files arriving in ``folder`` (oldest files first)."""
     return (
-        spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+        spark.readStream.schema(READINGS_SCHEMA).option("maxBytesPerTrigger", max_bytes_per_trigger)
         .parquet(folder).select(*READINGS_COLUMNS)
     )
 
 
 def _start_replacing(agg: DataFrame, table_path: str, keys: Sequence[str], date_of: str, checkpoint: str,
                      name: str):
+    keep_state_on_disk(agg.sparkSession)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         replace_keys(batch.withColumn("date", utc_date(date_of)), table_path, keys, ["date"])
 
@@ -84,6 +91,7 @@ def start_group_sums(source: DataFrame, table_path: str, checkpoint: str, measur
         source.filter((F.col("measure_name") == measure) & F.col(VALUE).isNotNull())
         .groupBy(*keys).agg(F.sum(VALUE).alias("total"), F.count(F.lit(1)).alias("n"))
     )
+    keep_state_on_disk(agg.sparkSession)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         replace_keys(batch.withColumn("part", F.lit(0)), table_path, keys, ["part"])
@@ -205,14 +213,14 @@ def start_narrow_ingest(
 
 def start_upsert(
     spark: SparkSession, folder: str, table_path: str, rejections_root: str, checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = BATCH_BYTES,
 ):
     """Merge write records arriving in ``folder`` into the table by version, batch by batch.
 
     A batch's rejections go to ``<rejections_root>/batch_id=<n>``; a ledger
     marks committed batches so a batch replayed after a restart is skipped.
     """
-    source = spark.readStream.schema(WRITE_REQUESTS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    source = spark.readStream.schema(WRITE_REQUESTS_SCHEMA).option("maxBytesPerTrigger", max_bytes_per_trigger)
     ledger = BatchLedger(spark, f"{checkpoint}/ledger")
 
     def sink(batch: DataFrame, batch_id: int) -> None:

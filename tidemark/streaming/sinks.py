@@ -75,7 +75,7 @@ def append_new_rows(batch: DataFrame, table_path: str, columns: Sequence[str], p
     try:
         fresh = distinct
         if path_exists(spark, table_path):
-            seen = within_partitions(spark.read.parquet(table_path), distinct, partition_by)
+            seen = within_partitions(spark.read.schema(distinct.schema).parquet(table_path), distinct, partition_by)
             fresh = distinct.join(seen, _null_safe(distinct, seen, [*columns, *partition_by]), "left_anti").select(
                 *[distinct[c] for c in distinct.columns]
             )
@@ -92,13 +92,13 @@ def replace_keys(batch: DataFrame, table_path: str, keys: Sequence[str], partiti
         if not path_exists(spark, table_path):
             write_partitions(batch, table_path, partition_by)
             return
-        old = spark.read.parquet(table_path)
-        touched = within_partitions(old, batch, partition_by)
+        # A batch, and so a table, may have no rows yet; without files its columns are known from the batch only.
+        read = spark.read.schema(batch.schema)
+        touched = within_partitions(read.parquet(table_path), batch, partition_by)
         kept = touched.join(batch, _null_safe(touched, batch, keys), "left_anti")
-        merged = kept.unionByName(batch.select(*old.columns))
         staging = f"{new_work_dir(spark, 'stream-merge')}/part"
-        write_partitions(merged, staging, partition_by)
-        write_partitions(spark.read.parquet(staging), table_path, partition_by)
+        write_partitions(kept.unionByName(batch), staging, partition_by)
+        write_partitions(read.parquet(staging), table_path, partition_by)
     finally:
         batch.unpersist()
 
