@@ -27,7 +27,7 @@ def load_update_export(lines: DataFrame, requests: DataFrame, work: str, now: dt
     spark, now = lines.sparkSession, moment(now)
     loaded = tables.ingest_narrow(spark, lines, f"{work}/loaded", f"{work}/refused-lines", now)
     current = f"{work}/current"
-    tables.write_by_date(U.compact(tables.read_stored(spark, loaded.table_path)), current)
+    tables.write_by_date(U.compact(tables.read_stored(spark, loaded.table_path), by_date=True), current, together=True)
     tables.upsert_table(spark, current, requests, f"{work}/refused-records")
 
     name = f"readings_{uuid.uuid4().hex[:12]}"

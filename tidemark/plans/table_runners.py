@@ -169,7 +169,7 @@ def run_upsert_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
 def _stored_table(spark: SparkSession, base_dir: str, work: str, compacted: bool) -> str:
     path = f"{work}/readings"
     readings = _readings(spark, base_dir)
-    tables.write_by_date(U.compact(readings) if compacted else readings, path)
+    tables.write_by_date(U.compact(readings, by_date=True) if compacted else readings, path, together=compacted)
     return path
 
 
@@ -223,7 +223,7 @@ def run_multi_measure_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The shop table after merging all its write records by version; refusals are stored."""
     ensure_utc(spark)
     work, kind = new_work_dir(spark, "shop-upsert"), tables.METRICS
-    tables.write_by_date(U.compact(load_table(spark, base_dir, "metrics"), kind.shape), f"{work}/metrics")
+    tables.write_by_date(U.compact(load_table(spark, base_dir, "metrics"), kind.shape, by_date=True), f"{work}/metrics", together=True)
     tables.upsert_table(spark, f"{work}/metrics", load_table(spark, base_dir, "metric_requests"), f"{work}/refused", kind=kind)
     return tables.read_table(spark, f"{work}/metrics", kind.shape.columns)
 
