@@ -50,19 +50,21 @@ def replay_requests(spark: SparkSession, base_path: str, requests: DataFrame, wo
     rows = tables.valid_rows(requests, order)
     result = ReplayResult(spark, base_path, f"{work}/changes", f"{work}/step_rejections", f"{work}/final")
 
-    rejected = tables.request_rejections(stored, requests, order)
+    # Every record is judged once; both logs are read from what became of it.
+    U.outcomes(stored, rows, order).select("seq", "request_id", "outcome", "existing_version").write.parquet(f"{work}/outcomes")
+    outcome = spark.read.parquet(f"{work}/outcomes")
+    rejected = tables.refused(tables.validated_records(requests), outcome)
     first = requests.groupBy("request_id").agg(F.min("seq").alias("step"))
     rejected.join(first, "request_id").sortWithinPartitions("step").write.mode("errorifexists").parquet(
         result.rejections_path
     )
 
-    outcome = U.outcomes(stored, rows, order, keep=("seq",))
     accepted = rows.join(outcome.filter(F.col("outcome").isin("inserted", "replaced")).select("seq"), "seq")
     accepted.withColumn("step", F.col("request_first_seq")).sortWithinPartitions("step").write.mode(
         "errorifexists"
     ).parquet(result.changes_path)
 
     changes = spark.read.parquet(result.changes_path)
-    final = U.merge(stored, changes, order)
-    tables.write_by_date(final, result.final_path)
+    final = U.merge(stored, changes, order, by_date=True)
+    tables.write_by_date(final, result.final_path, together=True)
     return result
