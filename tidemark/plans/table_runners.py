@@ -202,7 +202,8 @@ def run_upsert_replay_by_request(spark: SparkSession, base_dir: str) -> DataFram
 def run_upsert_row_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row that the versioned upsert ever made current, stored by date with the records that wrote and replaced it."""
     path = f"{new_work_dir(spark, 'history')}/rows"
-    tables.write_by_date(U.history(_readings(spark, base_dir), tables.valid_rows(_requests(spark, base_dir))), path)
+    rows = U.history(_readings(spark, base_dir), tables.valid_rows(_requests(spark, base_dir)), by_date=True)
+    tables.write_by_date(rows, path, together=True)
     return tables.read_table(spark, path, (*READINGS_COLUMNS, "from_seq", "to_seq"))
 
 
