@@ -6,6 +6,8 @@ import random
 import re
 from math import comb
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import near_duplicates
@@ -100,3 +102,13 @@ def test_components_of_a_long_chain_and_a_star(spark, scratch):
     found = connected_components(spark.createDataFrame([*chain, *star, (5, 5)], "a bigint, b bigint"), f"{scratch}/graph").collect()
     assert {row.node: row.root for row in found} == {**{i: 0 for i in range(61)}, **{i: 1000 for i in range(1000, 1100)}}
     assert len(found) == 161
+
+
+def test_branching_a_group_of_copies_makes_no_more_rows():
+    count = 2000
+    tokens = near_duplicates.signature(np.arange(1, 50, dtype=np.uint64)).tobytes()
+    columns = [pa.array([7] * count), pa.array(range(count)), pa.array([tokens] * count)]
+    batch = pa.RecordBatch.from_arrays(columns, ["node", "doc_id", "tokens"])
+    children = pa.Table.from_batches(near_duplicates._child_nodes(80)(iter([batch])))
+    assert children.column("doc_id").to_pylist() == list(range(count))
+    assert len(set(children.column("node").to_pylist())) == 1

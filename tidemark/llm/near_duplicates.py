@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components, stored
 from tidemark.llm.shingles import mix, shingle_set
+from tidemark.operators.likely import likely_among
 from tidemark.session import new_work_dir
 
 WORDS = 5
@@ -42,15 +43,13 @@ FIRST_TOKENS = 3
 # The number of trees and the least agreement of signatures follow from this.
 MISSED = 2.5e-7
 # Nodes of more documents are branched, by so many tokens at a time.
-# Every token keeps a pair at the threshold together in one child on average. Pairs that are parted in all trees are found
-# by their rarest shingles, so branching only saves work.
+# A document goes on to one child only, so branching never makes more rows, however large a group of copies is. Pairs that
+# are parted in all trees are found by their rarest shingles, so branching only saves work.
 LARGEST_NODE = 500
 MORE_TOKENS = 6
 DEEPEST = 3
 # Shingles are counted in so many buckets to tell rare ones from common ones. Any order finds all links; a good one pairs fewer documents.
 BUCKETS = 1 << 20
-# Texts that no comparison needs are told by a bitmap of so many bits (8 MB) before they are shuffled.
-BITMAP = 1 << 26
 
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -121,9 +120,7 @@ def _nodes(batch: pa.RecordBatch, parents: np.ndarray | None, percent: int) -> I
             yield shaped(node, rows)
     else:
         for _ in range(MORE_TOKENS):
-            twice = (mix(parents ^ np.uint64(0x5BD1E995)) >> np.uint64(11)).astype(np.float64) / 2.0**53 < 100 / percent - 1
-            both = np.concatenate([child(parents, rows, 1), child(parents[twice], rows[twice], 2)])
-            parents, rows = both, np.concatenate([rows, rows[twice]])
+            parents = child(parents, rows, 1)
         yield shaped(parents, rows)
 
 
@@ -274,17 +271,6 @@ def _compare_sets(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return compare
 
 
-def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows whose ``doc_id`` is in ``wanted``, and few others. Only a bitmap of fixed size is sent to the rows."""
-    width = 8 * 4096  # bits in one value of bitmap_construct_agg
-    place = lambda: F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP))
-    places = wanted.select(F.floor(place() / width).alias("_block"), (place() % width).alias("_bit")).repartition("_block")
-    bitmaps = places.groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
-    found = rows.withColumn("_block", F.floor(place() / width)).withColumn("_bit", place() % width).join(F.broadcast(bitmaps), "_block")
-    byte = "cast(conv(hex(substring(_bits, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int)"
-    return found.filter(f"getbit({byte}, cast(_bit % 8 as int)) = 1").select(rows.columns)
-
-
 def _links(placed: DataFrame, texts: DataFrame, percent: int, folder: str) -> DataFrame:
     """Links between documents of different roots (``doc_id``, ``root``, ``text``) that share a node."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -298,7 +284,7 @@ def _links(placed: DataFrame, texts: DataFrame, percent: int, folder: str) -> Da
     large = sized.filter(F.col("size") > LARGEST_NODE).select(F.col("node").alias("a"))
     within = met.join(large, "a", "left_semi").select(F.xxhash64("node", "b").alias("part"), "a", "b")
     parts = whole.union(within.select("part", "a")).union(within.select("part", "b").distinct())
-    needed = _likely_among(texts, groups.select(F.col("node").alias("doc_id")))
+    needed = likely_among(texts, groups.select(F.col("node").alias("doc_id")), ["doc_id"])
     parted = parts.join(needed, "doc_id").repartition(partitions, "part").sortWithinPartitions("part", "doc_id")
     return parted.mapInArrow(_compare_sets(percent), "a bigint, b bigint")
 
@@ -432,7 +418,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "d
     if crowded is not None:
         linked = stored(linked, f"{folder}/linked")
         roots = crowded.join(linked, crowded.doc_id == linked.node, "left").select("doc_id", F.coalesce("root", "doc_id").alias("root"))
-        texts = stored(_likely_among(rows, crowded).join(roots, "doc_id"), f"{folder}/crowded")
+        texts = stored(likely_among(rows, crowded, ["doc_id"]).join(roots, "doc_id"), f"{folder}/crowded")
         across = stored(_links_across(texts, distinct, percent, f"{folder}/across"), f"{folder}/across/links")
         if not across.isEmpty():
             linked = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).union(across), f"{folder}/all-links")
