@@ -41,7 +41,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     """Replace exactly the partitions present in ``df``."""
     (
         df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by).parquet(path)
+        .option("compression", "zstd").partitionBy(*partition_by).parquet(path)
     )
 
 
