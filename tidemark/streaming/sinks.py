@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from tidemark.session import new_work_dir
 
 
+# Tasks that share the rows of one partition, and so the most files that a batch adds to it.
+PARTS = 32
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -64,24 +68,23 @@ def within_partitions(table: DataFrame, batch: DataFrame, partition_by: Sequence
 def append_new_rows(batch: DataFrame, table_path: str, columns: Sequence[str], partition_by: Sequence[str]) -> None:
     """Append the rows of ``batch`` not already in the table, comparing ``columns`` with null equal to null.
 
-    The table is its own memory of what was seen: repeats inside the batch are
-    dropped, then rows already stored in the touched partitions are removed
-    with an anti-join. A batch replayed after a failure finds its rows
-    stored and appends nothing, so the sink is idempotent without any state
-    that grows with the data.
+    The table is its own memory of what was seen: rows of the batch and those
+    stored in the touched partitions are grouped together, and of each group
+    without a stored row one is appended. A batch replayed after a failure finds
+    its rows stored and appends nothing, so the sink is idempotent without any
+    state that grows with the data.
     """
     spark = batch.sparkSession
-    distinct = batch.dropDuplicates(list(columns)).persist()
-    try:
-        fresh = distinct
-        if path_exists(spark, table_path):
-            seen = within_partitions(spark.read.schema(distinct.schema).parquet(table_path), distinct, partition_by)
-            fresh = distinct.join(seen, _null_safe(distinct, seen, [*columns, *partition_by]), "left_anti").select(
-                *[distinct[c] for c in distinct.columns]
-            )
-        fresh.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(table_path)
-    finally:
-        distinct.unpersist()
+    rows = batch.withColumn("_stored", F.lit(False))
+    if path_exists(spark, table_path):
+        seen = within_partitions(spark.read.schema(batch.schema).parquet(table_path), batch, partition_by)
+        rows = rows.unionByName(seen.withColumn("_stored", F.lit(True)))
+    # Dealt out by partition and a part of it, rows are compared and stored with one shuffle.
+    keys = [*partition_by, "_part", *[c for c in columns if c not in partition_by]]
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64(*columns), F.lit(PARTS))).repartition(*partition_by, "_part")
+    others = [F.first(c).alias(c) for c in batch.columns if c not in keys]
+    fresh = rows.groupBy(*keys).agg(F.bool_or("_stored").alias("_stored"), *others).filter("not _stored").select(*batch.columns)
+    fresh.write.mode("append").option("compression", "zstd").partitionBy(*partition_by).parquet(table_path)
 
 
 def replace_keys(batch: DataFrame, table_path: str, keys: Sequence[str], partition_by: Sequence[str]) -> None:
