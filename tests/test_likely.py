@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidemark.operators import upsert as U
-from tidemark.operators.likely import likely_among
+from tidemark.operators.likely import likely_among, surely_apart
 from tidemark.sources.readings import STORED_SCHEMA
 
 
@@ -28,3 +28,11 @@ def test_only_touched_rows_are_shuffled(spark):
     # The bitmap is applied below the join that compares identities.
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" not in plan and plan.index("getbit") > plan.index("Join Inner")
+
+
+def test_every_row_is_either_likely_or_apart(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("key"))
+    for wanted in (rows.filter("key is null or key % 7 = 0"), rows.limit(0)):
+        likely, apart = ([row.key for row in split(rows, wanted, ["key"]).collect()] for split in (likely_among, surely_apart))
+        assert len(likely) + len(apart) == 20_000 and {*likely, *apart} == {None, *range(1, 20_000)}
+        assert not {row.key for row in wanted.collect()} & {*apart}

@@ -95,6 +95,47 @@ def test_an_upsert_that_stops_can_be_repeated(spark, scratch, monkeypatch, stop)
     assert [(row.seq, row.reason, row.existing_version) for row in spark.read.parquet(refused).collect()] == [(5, "stale_version", 7)]
 
 
+def test_an_upsert_writes_rows_once(spark, scratch, monkeypatch):
+    table, written, write = f"{scratch}/table", [], tables.write_by_date
+    tables.write_by_date(tables.valid_rows(requests_of(spark, [(1, PLANT, "1", 0, 1), (2, PLANT, "2", 1, 1)])), table)
+    monkeypatch.setattr(tables, "write_by_date", lambda rows, path, *args, **options: (written.append(path), write(rows, path, *args, **options)))
+    tables.upsert_table(spark, table, requests_of(spark, [(3, PLANT, "3", 0, 2)]), f"{scratch}/refused", staging=f"{scratch}/staging")
+    assert written == [f"{scratch}/staging/table"]
+    assert sorted(row.measure_value_double for row in tables.read_stored(spark, table).collect()) == [2.0, 3.0]
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_dates_that_stop_moving_into_the_table_go_on(spark, scratch, monkeypatch, moves):
+    table, refused, staging = f"{scratch}/table", f"{scratch}/refused", f"{scratch}/staging"
+    tables.write_by_date(tables.valid_rows(requests_of(spark, [(1, PLANT, "1", 0, 5), (2, PLANT, "1", 1, 5)])), table)
+    batch = requests_of(spark, [(3, PLANT, "2", 0, 6), (4, PLANT, "3", 1, 7), (5, PLANT, "4", 1, 6), (6, PLANT, "5", 2, 1)])
+    move, left = tables._move, list(range(moves))
+
+    def broken(*args):
+        if not left:
+            raise RuntimeError("stopped")
+        left.pop()
+        move(*args)
+
+    monkeypatch.setattr(tables, "_move", broken)
+    with pytest.raises(RuntimeError):
+        tables.upsert_table(spark, table, batch, refused, staging=staging, replay_safe=True)
+    monkeypatch.setattr(tables, "_move", move)
+    tables.upsert_table(spark, table, batch, refused, staging=staging, replay_safe=True)
+    assert sorted(row.measure_value_double for row in tables.read_stored(spark, table).collect()) == [2.0, 3.0, 5.0]
+    assert [row.seq for row in spark.read.parquet(refused).collect()] == [5]
+
+
+def test_many_upserts_leave_few_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "FILES_OF_DATE", 2)
+    table = f"{scratch}/table"
+    tables.write_by_date(tables.valid_rows(requests_of(spark, [(0, PLANT, "0", 0, 1)])), table)
+    for k in range(1, 6):
+        tables.upsert_table(spark, table, requests_of(spark, [(k, [*PLANT, ("line", str(k))], str(k), 0, 1)]), f"{scratch}/refused-{k}")
+        assert len([path for path in files_of(table) if str(path).endswith(".parquet")]) <= 3
+    assert sorted(row.measure_value_double for row in tables.read_stored(spark, table).collect()) == [0.0, 1.0, 2.0, 3.0, 4.0, 5.0]
+
+
 def test_time_filters_count_from_the_present(spark):
     now = dt.datetime.now(dt.timezone.utc)
     times = spark.createDataFrame([(now - dt.timedelta(hours=h),) for h in (1, 3)], "time timestamp")
