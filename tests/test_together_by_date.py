@@ -29,3 +29,14 @@ def test_compacted_rows_need_no_second_shuffle_to_be_stored(stored):
     assert {(row.time.astimezone(dt.timezone.utc).date(), row.version) for row in found.collect()} == {
         (dt.date(2024, 1, day), 2) for day in (5, 6, 7)
     }
+
+
+def test_a_busy_identity_sends_few_records_to_its_date(spark, stored):
+    # Made-up records: a thousand versions of one row.
+    busy = spark.range(1000).selectExpr("id as seq", "id + 3 as version", "cast(id as double) as measure_value_double")
+    rows = stored.limit(1).drop("version", "measure_value_double").crossJoin(busy)
+    merged = U.merge(stored, rows, by_date=True)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    # Spark keeps each task's best record only, before it sends any.
+    assert "Partial" in plan and plan.index("Partial") > plan.index("Exchange hashpartitioning(date")
+    assert sorted(map(str, merged.drop("date").collect())) == sorted(map(str, U.merge(stored, rows).collect()))
