@@ -25,7 +25,12 @@ def load_update_export(lines: DataFrame, requests: DataFrame, work: str, now: dt
     table is a new catalog table, so that nothing of an earlier run remains in it.
     """
     spark, now = lines.sparkSession, moment(now)
-    loaded = tables.ingest_narrow(spark, lines, f"{work}/loaded", f"{work}/refused-lines", now)
+    # Accepted and refused lines are written apart; the files are read and numbered once for both.
+    lines = lines.persist()
+    try:
+        loaded = tables.ingest_narrow(spark, lines, f"{work}/loaded", f"{work}/refused-lines", now)
+    finally:
+        lines.unpersist()
     current = f"{work}/current"
     tables.write_by_date(U.compact(tables.read_stored(spark, loaded.table_path), by_date=True), current, together=True)
     tables.upsert_table(spark, current, requests, f"{work}/refused-records")
