@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tidemark.llm import bpe, packing, token_files
+from tidemark.llm import bpe, packing, subwords, token_files
 from tidemark.llm.subwords import SubwordEncoder, tokenizer_path
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -48,6 +49,24 @@ def test_cached_units_give_the_ids_of_the_whole_text(name, keeps_space, odd_text
         assert np.frombuffer(ids, "<u4").tolist() == library_ids(path, text)
 
 
+@pytest.mark.parametrize(("name", "keeps_space"), [(WORDS, False), (BYTES, True)])
+def test_texts_encoded_together_keep_their_own_ids(name, keeps_space, tokenizers_dir, monkeypatch):
+    """Made-up texts whose white space and marks meet special tokens, rare spaces and the next text."""
+    monkeypatch.setattr(subwords, "PART_BYTES", 64)
+    path = tokenizer_path(name, tokenizers_dir)
+    encoder = SubwordEncoder(path, keeps_space)
+    texts = ["a\n\n<|endoftext|>b.", "ends  ", "b", None, "", "<|endof", "text|>", "\u3000  x", "x  \u3000y \u201cz\u201d", "it's.'s", "long " * 40]
+    for column in (texts, pa.array(["cut off", *texts]).slice(1)):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(column)]
+        assert found == [library_ids(path, text) for text in texts]
+
+
+def test_a_word_is_learnt_once_whatever_symbols_follow(tokenizers_dir):
+    encoder = SubwordEncoder(tokenizer_path(BYTES, tokenizers_dir), True)
+    encoder.encode([f"one word{symbol} word{symbol}" for symbol in ".,;:!?"])
+    assert sorted(unit for unit in encoder.known if "word" in unit) == [" word"]
+
+
 @pytest.mark.parametrize("kind", ["byte", "bit"])
 def test_planes_round_trip(kind):
     random = np.random.default_rng(1)

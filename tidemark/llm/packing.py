@@ -83,7 +83,7 @@ def cut_pieces(
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows, pieces, ids = [], [], []
-                for row, found in enumerate(encoder.encode(part.column(1).to_pylist())):
+                for row, found in enumerate(encoder.encode(part.column(1))):
                     found += end
                     for piece, first in enumerate(range(0, len(found), 4 * capacity)):
                         rows.append(row)

@@ -95,9 +95,10 @@ def write_token_files(
             return pa.RecordBatch.from_pylist([row | {"planes": joined, "plane_ends": ends}], schema)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256).to_pydict()
-                for key_range, doc_id, ids in zip(part["key_range"], part["doc_id"], encoder.encode(part["text"])):
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                keys = part.column("key_range").to_pylist(), part.column("doc_id").to_pylist()
+                for key_range, doc_id, ids in zip(*keys, encoder.encode(part.column("text"))):
                     if held and (key_range != now or size >= SHARD_IDS):
                         yield shard()
                         start, size, doc_ids, held = start + size, 0, [], []
